@@ -104,3 +104,170 @@ def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.network_monthly_summary(TableFolder(spark, tables_dir).hourly())
+
+
+# ---------------------------------------------------------------------------
+# Landed pages
+# ---------------------------------------------------------------------------
+
+def _batch(spark: SparkSession, tables_dir: str):
+    from pluvio.plans.ingest import page_batch
+
+    return page_batch(TableFolder(spark, tables_dir).pages(), materialize=False)
+
+
+def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every local date of each stored request's inclusive range."""
+    from pluvio.sources.requests import date_spine as spine
+
+    return spine(TableFolder(spark, tables_dir).requests())
+
+
+def effective_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed fetch that counts for each page of each unit."""
+    from pluvio.sources.pages import effective_pages as eff
+
+    return eff(TableFolder(spark, tables_dir).pages())
+
+
+def page_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).chains
+
+
+def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.sources.pages import page_profile
+
+    return page_profile(_batch(spark, tables_dir).parsed)
+
+
+def flatten_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).flat_readings
+
+
+def flatten_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).flat_stations
+
+
+def conform_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).conformed
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).violations
+
+
+def rejected_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _batch(spark, tables_dir).rejected
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import late_readings as late
+
+    return late(_batch(spark, tables_dir).conformed)
+
+
+def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import duplicate_conflicts as dup
+    from pluvio.plans.ingest import prune_stored_readings
+
+    b = _batch(spark, tables_dir)
+    cands = b.accepted_readings()
+    stored = prune_stored_readings(TableFolder(spark, tables_dir).readings(), cands.where("timestamp is not null"))
+    return dup(cands, stored)
+
+
+def station_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import station_renames as ren
+
+    return ren(_batch(spark, tables_dir).accepted_stations(), TableFolder(spark, tables_dir).stations())
+
+
+# ---------------------------------------------------------------------------
+# Stored-table quality
+# ---------------------------------------------------------------------------
+
+def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import orphan_readings as orph
+
+    t = TableFolder(spark, tables_dir)
+    return orph(t.readings(), t.stations())
+
+
+def stored_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import stored_constraint_audit as audit
+
+    t = TableFolder(spark, tables_dir)
+    return audit(t.readings(), t.stations(), t.hourly())
+
+
+def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import late_loads as late
+
+    return late(TableFolder(spark, tables_dir).readings())
+
+
+def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import station_activity as act
+
+    t = TableFolder(spark, tables_dir)
+    return act(t.readings(), t.hourly(), t.stations())
+
+
+def hours_needing_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.quality import hours_needing_rollup as need
+
+    t = TableFolder(spark, tables_dir)
+    return need(t.readings(), t.hourly())
+
+
+def hourly_drift(spark: SparkSession, tables_dir: str, start="2023-09-01", end="2024-02-29") -> DataFrame:
+    from pluvio.operators.quality import hourly_drift as drift
+
+    t = TableFolder(spark, tables_dir)
+    return drift(t.readings(), t.hourly(), start, end)
+
+
+# ---------------------------------------------------------------------------
+# Sequences
+# ---------------------------------------------------------------------------
+
+def reporting_gaps(spark: SparkSession, tables_dir: str, threshold_minutes: int = 60) -> DataFrame:
+    from pluvio.operators.sequences import reporting_gaps as gaps
+
+    return gaps(TableFolder(spark, tables_dir).readings(), threshold_minutes)
+
+
+def repeated_value_runs(spark: SparkSession, tables_dir: str, min_len: int = 12) -> DataFrame:
+    from pluvio.operators.sequences import repeated_value_runs as runs
+
+    return runs(TableFolder(spark, tables_dir).readings(), min_len)
+
+
+def rain_events(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    from pluvio.operators.sequences import rain_events as ev
+
+    return ev(TableFolder(spark, tables_dir).readings(), gap_minutes)
+
+
+def max_rolling_intensity(spark: SparkSession, tables_dir: str, width_minutes: int = 60) -> DataFrame:
+    from pluvio.operators.sequences import max_rolling_intensity as mri
+
+    return mri(TableFolder(spark, tables_dir).readings(), width_minutes)
+
+
+def dry_spells(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
+    from pluvio.operators.sequences import dry_spells as dry
+
+    return dry(R.daily_totals(TableFolder(spark, tables_dir).readings()), min_days)
+
+
+def station_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.sequences import station_uptime as up
+
+    return up(TableFolder(spark, tables_dir).readings())
+
+
+def network_wet_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.sequences import network_wet_fraction as nwf
+
+    return nwf(TableFolder(spark, tables_dir).readings())

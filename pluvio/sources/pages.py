@@ -56,6 +56,7 @@ PAGE_BODY = T.StructType(
             ),
         ),
         T.StructField("errorMsg", T.StringType()),
+        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -85,14 +86,18 @@ def effective_pages(pages: DataFrame) -> DataFrame:
 def parse_bodies(effective: DataFrame) -> DataFrame:
     """Parse each effective page with the fixed schema.
 
-    ``parsed`` is true when the body is a JSON object whose ``data`` object holds the
-    ``stations`` and ``readings`` arrays.  ``doc`` is the parsed struct (null otherwise).
+    ``parsed`` is true when the body is a well-formed JSON object (bare ``NaN`` numbers
+    allowed) whose ``data`` object holds the ``stations`` and ``readings`` arrays.  A
+    truncated or mistyped body lands in the corrupt-record field and does not parse.
+    ``doc`` is the parsed struct (null otherwise).
     """
-    doc = F.from_json("body", PAGE_BODY, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys("body").isNotNull()
+    doc = F.from_json(
+        "body", PAGE_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    )
     df = effective.withColumn("doc", doc)
     parsed = (
-        is_object
+        F.col("doc").isNotNull()
+        & F.col("doc._corrupt_record").isNull()
         & F.col("doc.data").isNotNull()
         & F.col("doc.data.stations").isNotNull()
         & F.col("doc.data.readings").isNotNull()
