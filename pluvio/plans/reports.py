@@ -271,3 +271,53 @@ def network_wet_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pluvio.operators.sequences import network_wet_fraction as nwf
 
     return nwf(TableFolder(spark, tables_dir).readings())
+
+
+# ---------------------------------------------------------------------------
+# Spatial and approximate
+# ---------------------------------------------------------------------------
+
+def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    from pluvio.operators.spatial import nearest_stations as knn
+
+    return knn(TableFolder(spark, tables_dir).stations(), k)
+
+
+def neighbor_disagreement(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    from pluvio.operators.spatial import nearest_stations as knn, neighbor_disagreement as nd
+
+    t = TableFolder(spark, tables_dir)
+    return nd(R.daily_totals(t.readings()), knn(t.stations(), k))
+
+
+def grid_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.spatial import grid_daily_totals as grid
+
+    t = TableFolder(spark, tables_dir)
+    return grid(R.daily_totals(t.readings()), t.stations())
+
+
+def storm_clusters(spark: SparkSession, tables_dir: str, radius_km: float = 10.0) -> DataFrame:
+    from pluvio.operators.spatial import storm_clusters as storms
+
+    t = TableFolder(spark, tables_dir)
+    return storms(R.hourly_rollup(t.readings()), t.stations(), radius_km)
+
+
+def gap_fill_estimates(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    from pluvio.operators.spatial import gap_fill_estimates as fill, nearest_stations as knn
+
+    t = TableFolder(spark, tables_dir)
+    return fill(t.hourly(), t.stations(), knn(t.stations(), k))
+
+
+def approx_distinct_reporting_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.sketches import approx_distinct_reporting_stations as adrs
+
+    return adrs(TableFolder(spark, tables_dir).readings())
+
+
+def approx_hourly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.sketches import approx_hourly_quantiles as ahq
+
+    return ahq(TableFolder(spark, tables_dir).hourly())
