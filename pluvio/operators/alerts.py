@@ -263,3 +263,21 @@ def alert_digest(lines: DataFrame, date) -> DataFrame:
         html_escape(message).alias("html"),
         "n_alerts",
     )
+
+
+def first_arrivals(candidates: DataFrame, key: list[str], order: list[str], keep: list[str]) -> DataFrame:
+    """The first candidate of every key in the given arrival order (first write wins)."""
+    f = candidates.groupBy(*key).agg(F.min(F.struct(*order, *keep)).alias("f"))
+    return f.select(*key, *[F.col(f"f.{c}").alias(c) for c in keep])
+
+
+def alerts_from_readings(candidates: DataFrame, order: list[str], stations: DataFrame, date, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Exceedance alerts straight from reading candidates.
+
+    Candidates (station_id, timestamp, value plus ordering columns) are reduced to the
+    first arrival per key, rolled up per local hour, and checked as ``exceedance_alerts``.
+    """
+    from pluvio.operators.rollups import hourly_rollup
+
+    firsts = first_arrivals(candidates, ["station_id", "timestamp"], order, ["value"])
+    return exceedance_alerts(hourly_rollup(firsts, cal=cal), stations, date, cal)

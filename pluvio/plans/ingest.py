@@ -153,3 +153,15 @@ def ingest_audit(batch: PageBatch, stored_readings: DataFrame, stored_stations:
         F.coalesce("n_new_stations", F.lit(0)).cast("int").alias("n_new_stations"),
         F.when(F.col("rejected"), "rejected").otherwise("loaded").alias("status"),
     )
+
+
+def hourly_from_pages(pages: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Hourly totals of what an ingest of ``pages`` would store, without writing.
+
+    Pages are validated and parsed as in a load; accepted readings are reduced to the
+    first arrival per key and summed per station and local hour.
+    """
+    from pluvio.operators.rollups import hourly_rollup
+
+    batch = page_batch(pages, cal=cal, materialize=False)
+    return hourly_rollup(first_readings(batch.accepted_readings()), cal=cal)
