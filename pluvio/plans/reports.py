@@ -321,3 +321,28 @@ def approx_hourly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pluvio.operators.sketches import approx_hourly_quantiles as ahq
 
     return ahq(TableFolder(spark, tables_dir).hourly())
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+def station_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    from pluvio.operators.models import station_profile_clusters as spc
+
+    return spc(TableFolder(spark, tables_dir).hourly(), k)
+
+
+def next_hour_rain_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.models import next_hour_rain_model as nhr
+    from pluvio.operators.spatial import nearest_stations as knn
+
+    t = TableFolder(spark, tables_dir)
+    return nhr(t.hourly(), knn(t.stations(), 3))
+
+
+def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pluvio.operators.models import reading_anomaly_model as ram
+
+    t = TableFolder(spark, tables_dir)
+    return ram(t.readings(), t.stations())
