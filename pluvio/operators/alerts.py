@@ -157,20 +157,33 @@ def monthly_anomaly(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
     )
 
 
-def first_exceedance_day(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
-    """First local day each station-month's running total passes its historical mean."""
-    from pluvio.operators.rollups import month_to_date_totals
+def first_exceedance_from_daily(daily: DataFrame) -> DataFrame:
+    """First exceedance day per station-month from daily sums (station_id, local_date, day_total).
 
-    hist = monthly_with_history(hourly, cal).where(F.col("n_years") > 0).select(
-        "station_id", "year", "month", F.col("total_value").alias("month_total"), "avg_value"
+    Month totals are sums of the days; a month with any day counts as a year with data.
+    The running total is a window over one station-month (at most 31 rows).
+    """
+    d = daily.select(
+        "station_id", "local_date", "day_total",
+        F.year("local_date").alias("year"), F.month("local_date").alias("month"),
+    )
+    monthly = d.groupBy("station_id", "year", "month").agg(F.sum("day_total").alias("total_value"))
+    w = Window.partitionBy("station_id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    hist = (
+        monthly.withColumn("n_years", F.count(F.lit(1)).over(w))
+        .withColumn("prev_sum", F.sum("total_value").over(w))
+        .where(F.col("n_years") > 0)
+        .select(
+            "station_id", "year", "month", F.col("total_value").alias("month_total"),
+            to_hundredths(exact_mean(F.col("prev_sum"), F.col("n_years"))).alias("avg_value"),
+        )
     )
-    mtd = month_to_date_totals(hourly, cal).select(
-        "station_id",
-        F.year("local_date").alias("year"),
-        F.month("local_date").alias("month"),
-        "local_date",
-        "mtd_total",
+    wm = (
+        Window.partitionBy("station_id", "year", "month")
+        .orderBy("local_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    mtd = d.withColumn("mtd_total", F.sum("day_total").over(wm))
     crossed = mtd.join(hist, ["station_id", "year", "month"]).where(F.col("mtd_total") > F.col("avg_value"))
     first = crossed.groupBy("station_id", "year", "month").agg(
         F.min(F.struct("local_date", "mtd_total")).alias("f"),
@@ -178,10 +191,18 @@ def first_exceedance_day(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataF
         F.first("avg_value").alias("avg_value"),
     )
     return first.select(
-        "station_id", "year", "month",
-        F.col("f.local_date").alias("first_day"), F.col("f.mtd_total").alias("mtd_total"),
-        "month_total", "avg_value",
+        "station_id", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        F.col("f.local_date").alias("first_day"), F.col("f.mtd_total").cast("long").alias("mtd_total"),
+        F.col("month_total").cast("long").alias("month_total"), "avg_value",
+    )
+
+
+def first_exceedance_day(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """First local day each station-month's running total passes its historical mean."""
+    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
+        F.sum(F.col("value").cast("long")).alias("day_total")
     )
+    return first_exceedance_from_daily(daily)
 
 
 def wettest_stations_top_k(hourly: DataFrame, k: int = 10, cal: LocalCalendar = LOCAL) -> DataFrame:
