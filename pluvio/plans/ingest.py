@@ -62,7 +62,13 @@ def page_batch(pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCA
     chains = V.page_chains(landed, parsed)
     violations = V.constraint_violations(flat_r, flat_s)
     rejected = V.rejected_units(chains, violations)
-    return PageBatch(landed, parsed, flat_r, flat_s, P.conform_readings(flat_r, cal), chains, violations, rejected)
+    conformed = P.conform_readings(flat_r, cal)
+    if materialize:
+        # Validation is decided once; the refused units (one row per unit) and the
+        # conformed rows are stored so later stages neither re-parse nor re-validate.
+        rejected = rejected.checkpoint(eager=True)
+        conformed = conformed.checkpoint(eager=True)
+    return PageBatch(landed, parsed, flat_r, flat_s, conformed, chains, violations, rejected)
 
 
 def first_readings(candidates: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def prune_stored_readings(stored: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def new_readings(batch: PageBatch, stored: DataFrame, now: dt.datetime) -> DataFrame:
     """Readings to append: first candidates whose key is not stored yet."""
-    firsts = first_readings(batch.accepted_readings())
+    firsts = first_readings(batch.accepted_readings()).checkpoint(eager=True)
     keys = prune_stored_readings(stored, firsts).select("station_id", "timestamp")
     new = firsts.join(keys, ["station_id", "timestamp"], "left_anti")
     return new.select(

@@ -144,11 +144,15 @@ class Warehouse:
         return self._read("quarantine", QUARANTINE)
 
     # ---- writes ------------------------------------------------------------
-    def _write_partitioned(self, df: DataFrame, table: str, part: str, mode: str) -> None:
+    def _write_partitioned(self, df: DataFrame, table: str, part: str, mode: str, small: bool = False) -> None:
         # Range partitioning on (partition column, station) spreads a heavy day over
-        # several tasks and keeps each file sorted for row-group skipping.
+        # several tasks and keeps each file sorted for row-group skipping.  Small report
+        # tables (bounded by units or stations) skip the sampling pass.
         cols = [c for c in (part, "station_id") if c in df.columns]
-        out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
+        if small:
+            out = df.repartition(1, part)
+        else:
+            out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
         (
             out.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -175,13 +179,13 @@ class Warehouse:
         rows.select(*cols).write.mode("overwrite").parquet(self.path("baseline"))
 
     def overwrite_alerts(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*ALERTS.fieldNames()), "alerts", "processed_date", "overwrite")
+        self._write_partitioned(rows.select(*ALERTS.fieldNames()), "alerts", "processed_date", "overwrite", small=True)
 
     def overwrite_outbox(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*OUTBOX.fieldNames()), "outbox", "processed_date", "overwrite")
+        self._write_partitioned(rows.select(*OUTBOX.fieldNames()), "outbox", "processed_date", "overwrite", small=True)
 
     def overwrite_quarantine(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*QUARANTINE.fieldNames()), "quarantine", "request_date", "overwrite")
+        self._write_partitioned(rows.select(*QUARANTINE.fieldNames()), "quarantine", "request_date", "overwrite", small=True)
 
     # ---- set-up ------------------------------------------------------------
     def import_folder(self, folder: S.TableFolder) -> "Warehouse":
