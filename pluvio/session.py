@@ -25,7 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="pluvio-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, root)
+        except Exception:
+            # Some deployments refuse to change core settings at run time; the
+            # SparkContext checkpoint folder set below is what Spark uses anyway.
+            pass
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root
