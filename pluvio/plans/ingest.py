@@ -64,10 +64,10 @@ def page_batch(pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCA
     rejected = V.rejected_units(chains, violations)
     conformed = P.conform_readings(flat_r, cal)
     if materialize:
-        # Validation is decided once; the refused units (one row per unit) and the
-        # conformed rows are stored so later stages neither re-parse nor re-validate.
+        # Validation is decided once: the refused units (one row per unit) are stored so
+        # later stages do not re-validate; conformed rows are a cheap unnest of the
+        # checkpointed pages.
         rejected = rejected.checkpoint(eager=True)
-        conformed = conformed.checkpoint(eager=True)
     return PageBatch(landed, parsed, flat_r, flat_s, conformed, chains, violations, rejected)
 
 
