@@ -52,8 +52,11 @@ def page_chains(landed: DataFrame, parsed: DataFrame) -> DataFrame:
     return u.select(*UNIT, F.coalesce(F.col("n_pages"), F.lit(0)).alias("n_pages"), F.col("end_page").cast("int"), status.alias("status"))
 
 
-def constraint_violations(flat_readings: DataFrame, flat_stations: DataFrame) -> DataFrame:
-    """Rows breaking each stored-table rule, per unit and rule (only counts above zero)."""
+def constraint_violations(flat_readings: DataFrame, flat_stations: DataFrame, id_length: int = 4) -> DataFrame:
+    """Rows breaking each stored-table rule, per unit and rule (only counts above zero).
+
+    ``id_length`` is the longest station id that the network uses.
+    """
     v = F.col("value")
     ts_ok = F.col("ts_text").isNotNull() & parse_instant(F.col("ts_text")).isNotNull()
     r = flat_readings.groupBy(*UNIT).agg(
@@ -61,12 +64,12 @@ def constraint_violations(flat_readings: DataFrame, flat_stations: DataFrame) ->
         F.count_if(v.isNotNull() & F.isnan(v)).alias("nan_value"),
         F.count_if(v.isNotNull() & overflows_int(v)).alias("int_overflow"),
         F.count_if(F.col("station_id").isNull()).alias("null_station"),
-        F.count_if(F.char_length("station_id") > 4).alias("long_station_id"),
+        F.count_if(F.char_length("station_id") > id_length).alias("long_station_id"),
         F.count_if(~ts_ok).alias("bad_timestamp"),
     )
     s = flat_stations.groupBy(*UNIT).agg(
         F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(F.char_length("id") > 4).alias("long_id"),
+        F.count_if(F.char_length("id") > id_length).alias("long_id"),
         F.count_if(F.col("name").isNull()).alias("null_name"),
         F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("null_location"),
     )
