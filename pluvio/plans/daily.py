@@ -35,10 +35,10 @@ def daily_increment(wh: Warehouse, pages: DataFrame, processed_date, now: dt.dat
     now = now or default_clock(wh, d)
     backfill(wh, pages, d, d, now)
     alerts = alert_from_snapshot(wh.hourly(), wh.baseline(), wh.stations(), d, wh.cal)
-    wh.overwrite_alerts(alerts.withColumn("processed_date", F.lit(d)))
+    wh.overwrite_alerts(alerts.withColumn("processed_date", F.lit(d)), [d])
     stored = wh.alerts().where(F.col("processed_date") == F.lit(d)).select(*ALERT_COLUMNS)
     digest = alert_digest(alert_lines(stored), d)
-    wh.overwrite_outbox(digest.withColumn("processed_date", F.lit(d)))
+    wh.overwrite_outbox(digest.withColumn("processed_date", F.lit(d)), [d])
     refresh_baseline(wh, d, now)
     return wh.alerts().where(F.col("processed_date") == F.lit(d)).select(*ALERT_COLUMNS)
 

@@ -44,7 +44,9 @@ class PageBatch:
         return self.flat_stations.join(self.rejected.select(*P.UNIT), P.UNIT, "left_anti")
 
 
-def page_batch(pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCAL, materialize: bool = True) -> PageBatch:
+def page_batch(
+    pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCAL, materialize: bool = True, id_length: int = 4
+) -> PageBatch:
     """Parse and validate the landed pages of request dates ``[start, end]``.
 
     With ``materialize`` the parsed pages are checkpointed to the shared checkpoint
@@ -60,7 +62,7 @@ def page_batch(pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCA
     flat_r = P.flatten_readings(parsed)
     flat_s = P.flatten_stations(parsed)
     chains = V.page_chains(landed, parsed)
-    violations = V.constraint_violations(flat_r, flat_s)
+    violations = V.constraint_violations(flat_r, flat_s, id_length)
     rejected = V.rejected_units(chains, violations)
     conformed = P.conform_readings(flat_r, cal)
     if materialize:
@@ -86,16 +88,18 @@ def first_readings(candidates: DataFrame) -> DataFrame:
 def prune_stored_readings(stored: DataFrame, firsts: DataFrame) -> DataFrame:
     """Only the stored readings that could share a key with ``firsts``.
 
-    On a date-partitioned table that is the candidates' local-date folders (a short list
-    computed from the data); otherwise the candidates' time span, pushed to the scan.
+    The candidates' time span is pushed to the scan, so that files and row groups outside it
+    are skipped.  On a date-partitioned table only the candidates' local-date folders are
+    read (a short list computed from the data).
     """
-    if "local_date" in stored.columns:
-        dates = [r[0] for r in firsts.select("local_date").distinct().collect()]
-        return stored.where(F.col("local_date").isin(dates)) if dates else stored.limit(0)
-    span = firsts.agg(F.min("timestamp"), F.max("timestamp")).collect()[0]
-    if span[0] is None:
+    dates = firsts.groupBy("local_date").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
+    if not dates:
         return stored.limit(0)
-    return stored.where((F.col("timestamp") >= F.lit(span[0])) & (F.col("timestamp") <= F.lit(span[1])))
+    lo, hi = min(r["lo"] for r in dates), max(r["hi"] for r in dates)
+    near = stored.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") <= F.lit(hi)))
+    if "local_date" in stored.columns:
+        near = near.where(F.col("local_date").isin([r["local_date"] for r in dates]))
+    return near
 
 
 def new_readings(batch: PageBatch, stored: DataFrame, now: dt.datetime) -> DataFrame:
@@ -134,7 +138,8 @@ def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime,
     quarantine table.  ``steps`` selects which appends run (both, normally).
     """
     batch = page_batch(pages, start, end, wh.cal)
-    wh.overwrite_quarantine(batch.rejected)
+    first, last = parse_date(start), parse_date(end)
+    wh.overwrite_quarantine(batch.rejected, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
     if "readings" in steps:
         wh.append_readings(new_readings(batch, wh.readings(), now))
     if "stations" in steps:
@@ -161,7 +166,7 @@ def ingest_audit(batch: PageBatch, stored_readings: DataFrame, stored_stations:
     )
 
 
-def hourly_from_pages(pages: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
+def hourly_from_pages(pages: DataFrame, cal: LocalCalendar = LOCAL, id_length: int = 4) -> DataFrame:
     """Hourly totals of what an ingest of ``pages`` would store, without writing.
 
     Pages are validated and parsed as in a load; accepted readings are reduced to the
@@ -169,5 +174,5 @@ def hourly_from_pages(pages: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame
     """
     from pluvio.operators.rollups import hourly_rollup
 
-    batch = page_batch(pages, cal=cal, materialize=False)
+    batch = page_batch(pages, cal=cal, materialize=False, id_length=id_length)
     return hourly_rollup(first_readings(batch.accepted_readings()), cal=cal)

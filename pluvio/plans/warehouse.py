@@ -13,7 +13,8 @@ Layout under one root folder:
 Writes are either appends of rows whose keys are absent (readings, stations) or dynamic
 overwrites of whole partitions (hourly, alerts, outbox, quarantine).  Each Spark write
 commits as one job, and every job recomputes from the stored state, so a rerun after an
-interruption converges to the uninterrupted result.
+interruption converges to the uninterrupted result.  An overwritten partition without new
+rows gets a row that holds only its date, in place of the old rows; reads leave it out.
 
 A warehouse can be *seeded* by a read-only folder of stored tables (for example an
 export of the previous system).  The seed is never copied or modified: readings and
@@ -135,24 +136,20 @@ class Warehouse:
         return self._read("baseline", S.BASELINE)
 
     def alerts(self) -> DataFrame:
-        return self._read("alerts", ALERTS)
+        return self._read("alerts", ALERTS).where("station_id is not null")
 
     def outbox(self) -> DataFrame:
-        return self._read("outbox", OUTBOX)
+        return self._read("outbox", OUTBOX).where("subject is not null")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE)
+        return self._read("quarantine", QUARANTINE).where("region is not null")
 
     # ---- writes ------------------------------------------------------------
-    def _write_partitioned(self, df: DataFrame, table: str, part: str, mode: str, small: bool = False) -> None:
+    def _write_partitioned(self, df: DataFrame, table: str, part: str, mode: str) -> None:
         # Range partitioning on (partition column, station) spreads a heavy day over
-        # several tasks and keeps each file sorted for row-group skipping.  Small report
-        # tables (bounded by units or stations) skip the sampling pass.
+        # several tasks and keeps each file sorted for row-group skipping.
         cols = [c for c in (part, "station_id") if c in df.columns]
-        if small:
-            out = df.repartition(1, part)
-        else:
-            out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
+        out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
         (
             out.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -160,6 +157,19 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def _replace_dates(self, rows: DataFrame, table: str, schema: T.StructType, part: str, dates: list) -> None:
+        """Replace the partitions of ``dates``, also those for which there is no new row."""
+        marks = self.spark.createDataFrame([(d,) for d in dates], T.StructType([schema[part]]))
+        (
+            rows.select(*schema.fieldNames())
+            .unionByName(marks, allowMissingColumns=True)
+            .repartition(part)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part)
+            .parquet(self.path(table))
+        )
+
     def append_readings(self, rows: DataFrame) -> None:
         """Append readings (columns of READINGS plus ``local_date``)."""
         cols = [f.name for f in S.READINGS.fields] + ["local_date"]
@@ -178,14 +188,14 @@ class Warehouse:
         cols = [f.name for f in S.BASELINE.fields]
         rows.select(*cols).write.mode("overwrite").parquet(self.path("baseline"))
 
-    def overwrite_alerts(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*ALERTS.fieldNames()), "alerts", "processed_date", "overwrite", small=True)
+    def overwrite_alerts(self, rows: DataFrame, dates: list) -> None:
+        self._replace_dates(rows, "alerts", ALERTS, "processed_date", dates)
 
-    def overwrite_outbox(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*OUTBOX.fieldNames()), "outbox", "processed_date", "overwrite", small=True)
+    def overwrite_outbox(self, rows: DataFrame, dates: list) -> None:
+        self._replace_dates(rows, "outbox", OUTBOX, "processed_date", dates)
 
-    def overwrite_quarantine(self, rows: DataFrame) -> None:
-        self._write_partitioned(rows.select(*QUARANTINE.fieldNames()), "quarantine", "request_date", "overwrite", small=True)
+    def overwrite_quarantine(self, rows: DataFrame, dates: list) -> None:
+        self._replace_dates(rows, "quarantine", QUARANTINE, "request_date", dates)
 
     # ---- set-up ------------------------------------------------------------
     def import_folder(self, folder: S.TableFolder) -> "Warehouse":

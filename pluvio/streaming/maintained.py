@@ -32,6 +32,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -42,6 +48,20 @@ def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
+def replace_buckets(result: DataFrame, path: str, buckets: list[int]) -> None:
+    """Replace the results of ``buckets``, also of those for which nothing is left.
+
+    Each bucket gets a row without a station, which ``read_results`` leaves out; without it,
+    an overwrite would keep the old rows of a bucket that has no new ones.
+    """
+    marks = result.sparkSession.createDataFrame([(b,) for b in buckets], T.StructType([result.schema["station_bucket"]]))
+    overwrite_partitions(result.unionByName(marks, allowMissingColumns=True), path, "station_bucket")
+
+
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where("station_id is not null").drop("station_bucket")
+
+
 def upsert_by_key(batch: DataFrame, path: str, key: list[str], part: str) -> None:
     """Replace rows of ``key`` in the partitions the batch touches; other rows stay.
 
@@ -118,7 +138,7 @@ def _staged_recompute(stream: DataFrame, stage_path: str, out_path: str, checkpo
         ).parquet(stage_path)
         rows = spark.read.parquet(stage_path).where(F.col("station_bucket").isin(buckets)).select(*cols)
         result = compute(rows).withColumn("station_bucket", station_bucket()).checkpoint()
-        overwrite_partitions(result, out_path, "station_bucket")
+        replace_buckets(result, out_path, buckets)
 
     q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -159,7 +179,7 @@ def first_exceedance(hourly: DataFrame, daily_path: str, out_path: str, checkpoi
         upsert_by_key(b, daily_path, ["station_id", "local_date"], "station_bucket")
         d = spark.read.parquet(daily_path).where(F.col("station_bucket").isin(buckets))
         result = first_exceedance_from_daily(d).withColumn("station_bucket", station_bucket()).checkpoint()
-        overwrite_partitions(result, out_path, "station_bucket")
+        replace_buckets(result, out_path, buckets)
 
     q = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -197,7 +217,7 @@ def ingest_pages(pages: DataFrame, wh, root: str, checkpoint: str, clock=None) -
         loaded = read_table(spark, loaded_path, T.StructType([T.StructField("region", T.StringType()), T.StructField("request_date", T.DateType()), T.StructField("batch_id", T.LongType())]))
         complete = pb.chains.where(F.col("status") == "complete").select(*UNIT)
         loadable = complete.join(pb.rejected.select(*UNIT), UNIT, "left_anti").join(loaded.select(*UNIT), UNIT, "left_anti").checkpoint()
-        wh.overwrite_quarantine(pb.rejected)
+        wh.overwrite_quarantine(pb.rejected, [r[0] for r in touched.collect()])
         if loadable.isEmpty():
             return
         cands = pb.conformed.join(loadable, UNIT, "left_semi")

@@ -24,6 +24,10 @@ def _paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def _stream(spark, tables_dir, name, schema, max_files=None):
+    """A table of the folder as a stream, whether it is one file or a directory of part files."""
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    if M.is_directory(spark, path):
+        return M.file_stream(spark, path, schema, glob="*.parquet", max_files=max_files)
     return M.file_stream(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
 
@@ -45,21 +49,21 @@ def stream_rain_events(spark: SparkSession, tables_dir: str, gap_minutes: int =
     root, ck = _paths(spark, "stream-events")
     out = os.path.join(root, "rain_events")
     M.rain_events(_stream(spark, tables_dir, "gauge_readings", READINGS), os.path.join(root, "stage"), out, ck, gap_minutes)
-    return spark.read.parquet(out).drop("station_bucket")
+    return M.read_results(spark, out)
 
 
 def stream_reporting_outages(spark: SparkSession, tables_dir: str, threshold_minutes: int = 60) -> DataFrame:
     root, ck = _paths(spark, "stream-outages")
     out = os.path.join(root, "outages")
     M.reporting_outages(_stream(spark, tables_dir, "gauge_readings", READINGS), os.path.join(root, "stage"), out, ck, threshold_minutes)
-    return spark.read.parquet(out).drop("station_bucket")
+    return M.read_results(spark, out)
 
 
 def stream_first_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, ck = _paths(spark, "stream-exceedance")
     out = os.path.join(root, "first_exceedance")
     M.first_exceedance(_stream(spark, tables_dir, "gauge_hourly", HOURLY), os.path.join(root, "daily"), out, ck)
-    return spark.read.parquet(out).drop("station_bucket")
+    return M.read_results(spark, out)
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
