@@ -1,9 +1,7 @@
 """Spatial analyses over the station network.
 
-Neighbour searches never compare all pairs.  Stations are placed on a latitude/longitude
-grid and each one is compared only with stations in the surrounding block of cells; the
-block grows (exactly, with a distance guarantee) until every station has its ``k``
-nearest neighbours.  Links within a radius use a grid whose cells are at least the radius
+Neighbour searches never compare all pairs.  Each station is compared only with those in the
+adjacent cells, which widen until the station has its ``k`` nearest neighbours for certain.  Links within a radius use a grid whose cells are at least the radius
 wide, so a 3x3 block holds every partner.
 """
 
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.functions.geo import EARTH_RADIUS_KM, haversine_km
+from pluvio.operators.components import connected_components
 
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 
@@ -32,59 +31,51 @@ def _offsets(r: int) -> list[tuple[int, int]]:
     return [(di, dj) for di in range(-r, r + 1) for dj in range(-r, r + 1)]
 
 
-def nearest_stations(stations: DataFrame, k: int = 3, cell_deg: float = 0.25) -> DataFrame:
+def nearest_stations(stations: DataFrame, k: int = 3, first_cell_km: float = 4.0) -> DataFrame:
     """The ``k`` nearest other stations of every station (haversine), ties by id.
 
-    Each round compares the still-open stations with the stations of the surrounding
-    ``(2r+1)^2`` cells.  A station is closed once its k-th candidate is no farther than
-    the smallest distance to any point outside its block; otherwise ``r`` doubles.  The
-    rounds stop when the block spans the whole grid.
+    Stations are points in space, in cubes of a given width; every station is compared with
+    those in its own and the 26 adjacent cubes.  These hold everything within one width, so a
+    station is done once its k-th neighbour is no farther.  The others go on with cubes four
+    times as wide, until two cubes span the earth.
     """
-    pos = _positions(stations).withColumn("ci", F.floor(F.col("latitude") / cell_deg).cast("long")).withColumn(
-        "cj", F.floor(F.col("longitude") / cell_deg).cast("long")
-    )
-    ext = pos.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).collect()[0]
-    if ext[0] is None:
-        return pos.select(F.col("id"), F.lit(0).alias("rank"), F.col("id").alias("neighbor_id"), F.lit(0.0).alias("distance_km")).limit(0)
-    span = max(ext[1] - ext[0], ext[3] - ext[2]) + 1
-    other = pos.select(
-        F.col("id").alias("neighbor_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
-        F.col("ci").alias("oi"), F.col("cj").alias("oj"),
-    )
-    pending = pos
-    done = None
-    r = 1
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    pos = _positions(stations).select(
+        "id", "latitude", "longitude",
+        (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM).alias("x"),
+        (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM).alias("y"),
+        (F.sin(lat) * EARTH_RADIUS_KM).alias("z"),
+    ).checkpoint()
+    steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
+    done, pending, width = None, pos, first_cell_km
     while True:
-        full = r >= span
-        offs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _offsets(min(r, span))])
-        cand = (
-            pending.withColumn("o", F.explode(offs))
-            .select("id", "latitude", "longitude", (F.col("ci") + F.col("o.a")).alias("oi"), (F.col("cj") + F.col("o.b")).alias("oj"))
-            .join(other, ["oi", "oj"])
-            .where(F.col("neighbor_id") != F.col("id"))
-            .withColumn("distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2")))
+        whole_earth = width > 2 * EARTH_RADIUS_KM
+        cube = [F.floor(F.col(c) / width) for c in ("x", "y", "z")]
+        other = pos.select(
+            F.col("id").alias("neighbor_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
+            *(c.alias(n) for c, n in zip(cube, ("cx", "cy", "cz"))),
         )
-        w = Window.partitionBy("id").orderBy("distance_km", "neighbor_id")
-        ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        lat_reach = r * cell_deg
-        guard_km = lat_reach * KM_PER_DEGREE * F.cos(
-            F.radians(F.least(F.lit(89.9), F.abs(F.col("latitude")) + F.lit((r + 1) * cell_deg)))
+        near = pending.select("id", "latitude", "longitude", *(c.alias(n) for c, n in zip(cube, ("cx", "cy", "cz"))))
+        for axis in ("cx", "cy", "cz"):
+            near = near.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+        distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
+        pairs = near.join(other, ["cx", "cy", "cz"]).where(F.col("neighbor_id") != F.col("id"))
+        by_distance = Window.partitionBy("id").orderBy("distance_km", "neighbor_id")
+        ranked = (
+            pairs.select("id", "neighbor_id", distance.alias("distance_km"))
+            .withColumn("rank", F.row_number().over(by_distance))
+            .where(F.col("rank") <= k)
+            .select("id", "rank", "neighbor_id", "distance_km")
         )
-        status = ranked.groupBy("id", "latitude").agg(F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("kth"))
-        closed_ids = status.where(F.lit(full) | ((F.col("n") >= k) & (F.col("kth") <= guard_km))).select("id")
-        if full:
-            closed_ids = pending.select("id")
-        closed = ranked.join(closed_ids, "id", "left_semi").select(
-            "id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance_km"
-        ).checkpoint()
+        if whole_earth:
+            return ranked if done is None else done.unionByName(ranked)
+        ended = ranked.where((F.col("rank") == k) & (F.col("distance_km") <= width)).select("id")
+        closed = ranked.join(ended, "id", "left_semi").checkpoint()
         done = closed if done is None else done.unionByName(closed)
-        if full:
-            break
-        pending = pending.join(closed_ids, "id", "left_anti").checkpoint()
+        pending = pending.join(closed.select("id").distinct(), "id", "left_anti").checkpoint()
         if pending.isEmpty():
-            break
-        r *= 2
-    return done
+            return done
+        width *= 4
 
 
 def radius_links(stations: DataFrame, radius_km: float) -> DataFrame:
@@ -108,26 +99,6 @@ def radius_links(stations: DataFrame, radius_km: float) -> DataFrame:
     ).select("id", "other_id")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str], node: str = "station_id") -> DataFrame:
-    """Smallest node id of each node's component, per ``group`` (min-label propagation).
-
-    ``nodes``: group columns + node.  ``edges``: group columns + ``src`` + ``dst`` (both
-    directions).  Each round joins labels across edges and keeps the minimum; it stops
-    when no label changes.  Rounds are bounded by the largest component's diameter, and
-    each round's labels are checkpointed to keep the lineage short.
-    """
-    labels = nodes.select(*group, node, F.col(node).alias("label")).checkpoint()
-    while True:
-        pushed = edges.join(labels.withColumnRenamed(node, "src"), group + ["src"]).select(
-            *group, F.col("dst").alias(node), "label"
-        )
-        new = labels.unionByName(pushed).groupBy(*group, node).agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), group + [node]).where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return new
-        labels = new
-
-
 def storm_clusters(hourly_totals: DataFrame, stations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Wet registered stations of each hour grouped into linked storm cells."""
     reg = _positions(stations).select(F.col("id").alias("station_id"))
@@ -136,9 +107,15 @@ def storm_clusters(hourly_totals: DataFrame, stations: DataFrame, radius_km: flo
     edges = (
         wet.join(links.withColumnRenamed("id", "station_id"), "station_id")
         .join(wet.withColumnRenamed("station_id", "other_id"), ["timestamp_hour", "other_id"])
-        .select("timestamp_hour", F.col("station_id").alias("src"), F.col("other_id").alias("dst"))
+        .select(
+            F.struct("timestamp_hour", "station_id").alias("src"),
+            F.struct("timestamp_hour", F.col("other_id").alias("station_id")).alias("dst"),
+        )
+    )
+    linked = connected_components(edges).select("node.*", F.col("component.station_id").alias("first_station"))
+    comp = wet.join(linked, ["timestamp_hour", "station_id"], "left").withColumn(
+        "label", F.coalesce("first_station", "station_id")
     )
-    comp = connected_components(wet, edges, ["timestamp_hour"])
     size = comp.groupBy("timestamp_hour", "label").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return comp.join(size, ["timestamp_hour", "label"]).select(
         "timestamp_hour", "station_id", F.col("label").alias("cluster_id"), "cluster_size"
