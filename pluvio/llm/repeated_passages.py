@@ -62,8 +62,11 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     shared = anchors.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("repeats"), (F.min("stretch") < F.max("stretch")).alias("varies")
     )
-    seeds = stored(anchors.join(shared.where("repeats"), "anchor").drop("anchor", "repeats"), "passage-seeds")
-    owners = seeds.groupBy("stretch").agg(F.min("doc_id").alias("owner"))
+    # The sums are stored before each join, so that Spark deals out the join anew and can split an
+    # anchor that a third of all documents share.
+    shared = stored(shared.where("repeats").drop("repeats"), "passage-shared")
+    seeds = stored(anchors.join(shared, "anchor").drop("anchor"), "passage-seeds")
+    owners = stored(seeds.groupBy("stretch").agg(F.min("doc_id").alias("owner")), "passage-owners")
     extended = stored(seeds.join(owners, "stretch").drop("stretch"), "passage-stretches")
 
     whole = extended.where("doc_id > owner").select(*KEYS, "first", "runs")
@@ -77,7 +80,8 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
         "passage-runs",
     )
     earliest = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    single = runs.join(earliest.where("owner < last"), "run").where("doc_id > owner")
+    earliest = stored(earliest.where("owner < last").drop("last"), "passage-earliest")
+    single = runs.join(earliest, "run").where("doc_id > owner")
     return whole.union(single.select(*KEYS, "first", F.lit(1).alias("runs")))
 
 
