@@ -56,10 +56,12 @@ PAGE_BODY = T.StructType(
             ),
         ),
         T.StructField("errorMsg", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
+# What makes a body a page, whatever the types of the fields inside its entries.
+PAGE_SHAPE = "array<array<struct<data: struct<stations: array<string>, readings: array<string>>>>>"
+
 # ISO-8601 date-time with an explicit offset ("Z" or +hh:mm).
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 
@@ -86,24 +88,34 @@ def effective_pages(pages: DataFrame) -> DataFrame:
 def parse_bodies(effective: DataFrame) -> DataFrame:
     """Parse each effective page with the fixed schema.
 
-    ``parsed`` is true when the body is a well-formed JSON object (bare ``NaN`` numbers
-    allowed) whose ``data`` object holds the ``stations`` and ``readings`` arrays.  A
-    truncated or mistyped body lands in the corrupt-record field and does not parse.
-    ``doc`` is the parsed struct (null otherwise).
+    ``parsed`` is true when the body is one well-formed JSON object (bare ``NaN`` numbers
+    allowed) whose ``data`` object holds the ``stations`` and ``readings`` arrays.  A field
+    of an unexpected type is null and leaves the page parsed, so that it is counted as a
+    broken row.  ``doc`` is the parsed struct (null otherwise).
     """
-    doc = F.from_json(
-        "body", PAGE_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
-    df = effective.withColumn("doc", doc)
+    # Reading the body as the only element of a first list, followed by a second list, fails
+    # when the text goes on after the object.
+    frame = F.from_json(F.concat(F.lit("[["), "body", F.lit("],[]]")), PAGE_SHAPE)
+    df = effective.withColumn("doc", F.from_json("body", PAGE_BODY)).withColumn("_frame", frame)
+    shape = F.get(F.get("_frame", F.lit(0)), F.lit(0))["data"]
     parsed = (
-        F.col("doc").isNotNull()
-        & F.col("doc._corrupt_record").isNull()
-        & F.col("doc.data").isNotNull()
-        & F.col("doc.data.stations").isNotNull()
-        & F.col("doc.data.readings").isNotNull()
+        (F.size("_frame") == 2)
+        & (F.size(F.get("_frame", F.lit(0))) == 1)
+        & shape["stations"].isNotNull()
+        & shape["readings"].isNotNull()
+    )
+    # One entry that is no object empties its whole list; then the entries are read singly.
+    stations = F.coalesce(
+        F.col("doc.data.stations"), F.transform(shape["stations"], lambda s: F.from_json(s, STATION_ENTRY))
+    )
+    readings = F.coalesce(
+        F.col("doc.data.readings"), F.transform(shape["readings"], lambda r: F.from_json(r, READING_ENTRY))
+    )
+    data = F.struct(
+        stations.alias("stations"), readings.alias("readings"), F.col("doc.data.paginationToken").alias("paginationToken")
     )
-    parsed = F.coalesce(parsed, F.lit(False))
-    return df.withColumn("parsed", parsed).withColumn("doc", F.when(F.col("parsed"), F.col("doc")))
+    df = df.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    return df.withColumn("doc", F.when(F.col("parsed"), F.struct(data.alias("data")))).drop("_frame")
 
 
 def page_profile(parsed: DataFrame) -> DataFrame:
