@@ -3,8 +3,7 @@
 The upsert recomputes the hourly totals of a local date range from stored readings and
 merges them into the hourly table: stored keys take the new value and keep their
 ``updated_at``; new keys get the run's clock; nothing is deleted.  Only the date folders
-of the range are read and rewritten (dynamic partition overwrite), so the cost follows
-the range, not the table.
+of the range are read and written anew, so the cost follows the range, not the table.
 """
 
 from __future__ import annotations
@@ -53,16 +52,13 @@ def upsert_hourly(wh: Warehouse, start, end, now: dt.datetime) -> None:
     wh.overwrite_hourly_dates(merged_hourly(wh, start, end, now))
 
 
-def backfill(wh: Warehouse, pages, start, end, now: dt.datetime, steps=("readings", "stations", "hourly")) -> None:
+def backfill(wh: Warehouse, pages, start, end, now: dt.datetime) -> None:
     """Ingest the landed pages of ``[start, end]``, then upsert that range's hourly totals.
 
-    No alert and no baseline refresh.  ``steps`` can name a subset of the writes (used to
-    resume or to reproduce an interrupted run); a full rerun converges either way.
+    No alert and no baseline refresh.  It goes by what is stored, so running it again after
+    a stop at any point completes the work.
     """
     if parse_date(start) > parse_date(end):
         return
-    ingest_steps = tuple(s for s in steps if s in ("readings", "stations"))
-    if ingest_steps:
-        ingest_range(wh, pages, start, end, now, ingest_steps)
-    if "hourly" in steps:
-        upsert_hourly(wh, start, end, now)
+    ingest_range(wh, pages, start, end, now)
+    upsert_hourly(wh, start, end, now)

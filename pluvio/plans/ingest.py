@@ -131,19 +131,17 @@ def new_stations(batch: PageBatch, stored: DataFrame, now: dt.datetime) -> DataF
     )
 
 
-def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime, steps=("readings", "stations")) -> PageBatch:
+def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime) -> PageBatch:
     """Load the landed pages of request dates ``[start, end]`` into the warehouse.
 
     All units are validated before anything is written; refused units go to the
-    quarantine table.  ``steps`` selects which appends run (both, normally).
+    quarantine table.
     """
     batch = page_batch(pages, start, end, wh.cal)
     first, last = parse_date(start), parse_date(end)
     wh.overwrite_quarantine(batch.rejected, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
-    if "readings" in steps:
-        wh.append_readings(new_readings(batch, wh.readings(), now))
-    if "stations" in steps:
-        wh.append_stations(new_stations(batch, wh.stations(), now))
+    wh.append_readings(new_readings(batch, wh.readings(), now))
+    wh.append_stations(new_stations(batch, wh.stations(), now))
     return batch
 
 

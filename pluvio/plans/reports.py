@@ -34,11 +34,6 @@ def alert_lines(spark: SparkSession, tables_dir: str, date="2024-02-15") -> Data
     return A.alert_lines(exceedance_alerts(spark, tables_dir, date))
 
 
-def alert_digest(spark: SparkSession, tables_dir: str, date="2024-02-15") -> DataFrame:
-    """The month's alert message (zero or one row), without storing it."""
-    return A.alert_digest(alert_lines(spark, tables_dir, date), date)
-
-
 def unmatched_exceedances(spark: SparkSession, tables_dir: str, date="2024-02-15") -> DataFrame:
     t = TableFolder(spark, tables_dir)
     return A.unmatched_exceedances(t.hourly(), t.stations(), date)
@@ -156,10 +151,6 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _batch(spark, tables_dir).violations
 
 
-def rejected_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _batch(spark, tables_dir).rejected
-
-
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pluvio.operators.quality import late_readings as late
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, parse_date
+from pluvio.operators import alerts as A
 from pluvio.plans import baseline as B
 from pluvio.plans import daily as D
 from pluvio.plans import hourly as H
@@ -53,7 +54,7 @@ def repartition_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings rewritten as one folder per local date, contents unchanged."""
     folder = TableFolder(spark, tables_dir)
     wh = Warehouse(spark, scratch_folder(spark, "readings-by-date"))
-    wh.append_readings(folder.readings().withColumn("local_date", LOCAL.local_date("timestamp")))
+    wh.overwrite_reading_dates(folder.readings().withColumn("local_date", LOCAL.local_date("timestamp")))
     return wh.readings()
 
 
@@ -65,19 +66,36 @@ def ingest_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=
 
 
 def insert_new_readings(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Readings an ingest of every landed page would append (nothing is written)."""
-    folder = TableFolder(spark, tables_dir)
+    """The readings that an ingest of every landed page appends."""
+    wh, folder = open_warehouse(spark, tables_dir, "new-readings")
     batch = I.page_batch(folder.pages())
-    clock = _clock(now, _after_range(DEFAULT_END))
-    return I.new_readings(batch, folder.readings(), clock).select(*READING_COLS)
+    wh.append_readings(I.new_readings(batch, wh.readings(), _clock(now, _after_range(DEFAULT_END))))
+    return wh.appended_readings().select(*READING_COLS)
 
 
 def insert_new_stations(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Stations an ingest of every landed page would append (nothing is written)."""
-    folder = TableFolder(spark, tables_dir)
+    """The stations that an ingest of every landed page appends."""
+    wh, folder = open_warehouse(spark, tables_dir, "new-stations")
     batch = I.page_batch(folder.pages())
-    clock = _clock(now, _after_range(DEFAULT_END))
-    return I.new_stations(batch, folder.stations(), clock).select(*STATION_COLS)
+    wh.append_stations(I.new_stations(batch, wh.stations(), _clock(now, _after_range(DEFAULT_END))))
+    return wh.appended_stations().select(*STATION_COLS)
+
+
+def rejected_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table after checking every landed page: refused units and their reasons."""
+    wh, folder = open_warehouse(spark, tables_dir, "quarantine")
+    dates = [r[0] for r in folder.pages().select("request_date").distinct().collect()]
+    wh.overwrite_quarantine(I.page_batch(folder.pages()).rejected, dates)
+    return wh.quarantine().select("region", "request_date", "reasons")
+
+
+def alert_digest(spark: SparkSession, tables_dir: str, date="2024-02-15") -> DataFrame:
+    """The outbox after the month's alert message (zero or one row) is put there."""
+    wh, folder = open_warehouse(spark, tables_dir, "digest")
+    day = parse_date(date)
+    digest = A.alert_digest(A.alert_lines(A.exceedance_alerts(folder.hourly(), folder.stations(), day)), day)
+    wh.overwrite_outbox(digest.withColumn("processed_date", F.lit(day)), [day])
+    return wh.outbox().drop("processed_date")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,12 +118,35 @@ def backfill(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFA
     return wh.hourly().select(*HOURLY_COLS)
 
 
-def ingest_resume(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """A backfill stopped after its readings append, then run again with a later clock."""
-    wh, folder = open_warehouse(spark, tables_dir, "resume")
-    first = _after_range(end)
-    H.backfill(wh, folder.pages(), start, end, first, steps=("readings",))
-    H.backfill(wh, folder.pages(), start, end, first + dt.timedelta(hours=6))
+def stopped_backfill(
+    spark: SparkSession, tables_dir: str, start, end, now: dt.datetime, readings=(), stations: bool = False, hourly=()
+) -> Warehouse:
+    """A warehouse in the state of a backfill that stopped after some of its writes.
+
+    ``readings`` and ``hourly`` are the local dates whose partitions were written, and
+    ``stations`` tells whether the new stations were.
+    """
+    whole, folder = open_warehouse(spark, tables_dir, "whole-run")
+    H.backfill(whole, folder.pages(), start, end, now)
+    wh, _ = open_warehouse(spark, tables_dir, "stopped-run")
+    wh.append_readings(whole.appended_readings().where(F.col("local_date").isin(list(readings))))
+    if stations:
+        wh.append_stations(whole.appended_stations())
+    wh.overwrite_hourly_dates(whole.written_hours().where(F.col("local_date").isin(list(hourly))))
+    return wh
+
+
+def ingest_resume(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, **written) -> DataFrame:
+    """The hourly table after a backfill that stopped part-way is run again, six hours later.
+
+    ``written`` names the writes before the stop as in ``stopped_backfill``; by default the
+    readings of every second date and the hours of every third.
+    """
+    first, last = parse_date(start), parse_date(end)
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    clock = _after_range(end)
+    wh = stopped_backfill(spark, tables_dir, start, end, clock, **(written or {"readings": dates[::2], "hourly": dates[::3]}))
+    H.backfill(wh, wh.seed.pages(), start, end, clock + dt.timedelta(hours=6))
     return wh.hourly().select(*HOURLY_COLS)
 
 

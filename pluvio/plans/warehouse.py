@@ -4,16 +4,17 @@ Layout under one root folder:
 
 * ``readings/local_date=.../`` - insert-only readings, one folder per local date.
 * ``stations/`` - insert-only station rows (a small dimension).
-* ``hourly/local_date=.../`` - hourly totals; upserts rewrite whole date folders.
-* ``baseline/`` - the month-of-year average snapshot, replaced in full.
+* ``hourly/run=.../local_date=.../`` - hourly totals; an upsert writes the dates it touches
+  anew, and the newest complete run of each date counts.
+* ``baseline/run=.../`` - the month-of-year average snapshot; the newest complete run counts.
 * ``alerts/processed_date=.../`` - each daily run's alert set.
 * ``outbox/processed_date=.../`` - zero or one digest row per daily run.
 * ``quarantine/request_date=.../`` - refused units and their reasons.
 
-Writes are either appends of rows whose keys are absent (readings, stations) or dynamic
-overwrites of whole partitions (hourly, alerts, outbox, quarantine).  Each Spark write
-commits as one job, and every job recomputes from the stored state, so a rerun after an
-interruption converges to the uninterrupted result.  An overwritten partition without new
+Writes are appends of rows whose keys are absent (readings, stations), new runs beside the
+old ones (hourly, baseline: rows that could not be computed again), or dynamic overwrites of
+whole partitions (alerts, outbox, quarantine).  Every job recomputes from the stored state,
+so a rerun after an interruption converges to the uninterrupted result.  An overwritten partition without new
 rows gets a row that holds only its date, in place of the old rows; reads leave it out.
 
 A warehouse can be *seeded* by a read-only folder of stored tables (for example an
@@ -25,6 +26,7 @@ partitions they touch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar
+from pluvio.plans.snapshots import partition_folders, read_partitions, read_snapshot, write_run
 from pluvio.sources import tables as S
 
 DATE_PART = T.StructField("local_date", T.DateType())
@@ -91,49 +94,47 @@ class Warehouse:
         fs, p = self._fs_path(table)
         return fs.exists(p)
 
-    def written_dates(self, table: str, part: str = "local_date") -> list:
-        """Partition values present under ``table`` (a directory listing, no data read)."""
-        import datetime as dt
-
-        if not self._exists(table):
-            return []
-        fs, p = self._fs_path(table)
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(part + "="):
-                out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return out
-
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         if not self._exists(table):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
 
     # ---- reads -------------------------------------------------------------
+    def appended_readings(self) -> DataFrame:
+        """The readings this warehouse stored itself, without those of the seed."""
+        return self._read("readings", _with(S.READINGS, DATE_PART))
+
+    def appended_stations(self) -> DataFrame:
+        return self._read("stations", S.STATIONS)
+
+    def written_hours(self) -> DataFrame:
+        """The hourly rows of the dates this warehouse wrote itself."""
+        folders = partition_folders(self.spark, self.path("hourly"), "local_date")
+        return read_partitions(self.spark, self.path("hourly"), folders, _with(S.HOURLY, DATE_PART))
+
     def readings(self) -> DataFrame:
-        own = self._read("readings", _with(S.READINGS, DATE_PART))
+        own = self.appended_readings()
         if self.seed is None:
             return own
         seed = self.seed.readings().withColumn("local_date", self.cal.local_date("timestamp"))
         return own.unionByName(seed)
 
     def stations(self) -> DataFrame:
-        own = self._read("stations", S.STATIONS)
+        own = self.appended_stations()
         return own if self.seed is None else own.unionByName(self.seed.stations())
 
     def hourly(self) -> DataFrame:
-        own = self._read("hourly", _with(S.HOURLY, DATE_PART))
+        folders = partition_folders(self.spark, self.path("hourly"), "local_date")
+        own = read_partitions(self.spark, self.path("hourly"), folders, _with(S.HOURLY, DATE_PART))
         if self.seed is None:
             return own
         seed = self.seed.hourly().withColumn("local_date", self.cal.local_date("timestamp_hour"))
-        shadowed = self.written_dates("hourly")
-        if shadowed:
-            seed = seed.where(~F.col("local_date").isin(shadowed))
+        if folders:
+            seed = seed.where(~F.col("local_date").isin([dt.date.fromisoformat(d) for d in folders]))
         return own.unionByName(seed)
 
     def baseline(self) -> DataFrame:
-        return self._read("baseline", S.BASELINE)
+        return read_snapshot(self.spark, self.path("baseline"), S.BASELINE)
 
     def alerts(self) -> DataFrame:
         return self._read("alerts", ALERTS).where("station_id is not null")
@@ -145,17 +146,11 @@ class Warehouse:
         return self._read("quarantine", QUARANTINE).where("region is not null")
 
     # ---- writes ------------------------------------------------------------
-    def _write_partitioned(self, df: DataFrame, table: str, part: str, mode: str) -> None:
-        # Range partitioning on (partition column, station) spreads a heavy day over
-        # several tasks and keeps each file sorted for row-group skipping.
-        cols = [c for c in (part, "station_id") if c in df.columns]
-        out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
-        (
-            out.write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(table))
-        )
+    @staticmethod
+    def _by_date(rows: DataFrame) -> DataFrame:
+        # Range partitioning on (date, station) spreads a heavy day over several tasks and
+        # keeps each file sorted for row-group skipping.
+        return rows.repartitionByRange("local_date", "station_id").sortWithinPartitions("local_date", "station_id")
 
     def _replace_dates(self, rows: DataFrame, table: str, schema: T.StructType, part: str, dates: list) -> None:
         """Replace the partitions of ``dates``, also those for which there is no new row."""
@@ -170,23 +165,32 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def _write_readings(self, rows: DataFrame, mode: str) -> None:
+        (
+            self._by_date(rows.select(*S.READINGS.fieldNames(), "local_date"))
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("local_date")
+            .parquet(self.path("readings"))
+        )
+
     def append_readings(self, rows: DataFrame) -> None:
         """Append readings (columns of READINGS plus ``local_date``)."""
-        cols = [f.name for f in S.READINGS.fields] + ["local_date"]
-        self._write_partitioned(rows.select(*cols), "readings", "local_date", "append")
+        self._write_readings(rows, "append")
+
+    def overwrite_reading_dates(self, rows: DataFrame) -> None:
+        """Replace the stored readings of the dates present in ``rows``; others stay untouched."""
+        self._write_readings(rows, "overwrite")
 
     def append_stations(self, rows: DataFrame) -> None:
-        cols = [f.name for f in S.STATIONS.fields]
-        rows.select(*cols).write.mode("append").parquet(self.path("stations"))
+        rows.select(*S.STATIONS.fieldNames()).write.mode("append").parquet(self.path("stations"))
 
     def overwrite_hourly_dates(self, rows: DataFrame) -> None:
-        """Replace the hourly date folders present in ``rows``; others stay untouched."""
-        cols = [f.name for f in S.HOURLY.fields] + ["local_date"]
-        self._write_partitioned(rows.select(*cols), "hourly", "local_date", "overwrite")
+        """Replace the hourly rows of the dates present in ``rows``; others stay untouched."""
+        write_run(self._by_date(rows.select(*S.HOURLY.fieldNames(), "local_date")), self.path("hourly"), "local_date")
 
     def replace_baseline(self, rows: DataFrame) -> None:
-        cols = [f.name for f in S.BASELINE.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(self.path("baseline"))
+        write_run(rows.select(*S.BASELINE.fieldNames()), self.path("baseline"))
 
     def overwrite_alerts(self, rows: DataFrame, dates: list) -> None:
         self._replace_dates(rows, "alerts", ALERTS, "processed_date", dates)
@@ -196,19 +200,3 @@ class Warehouse:
 
     def overwrite_quarantine(self, rows: DataFrame, dates: list) -> None:
         self._replace_dates(rows, "quarantine", QUARANTINE, "request_date", dates)
-
-    # ---- set-up ------------------------------------------------------------
-    def import_folder(self, folder: S.TableFolder) -> "Warehouse":
-        """Lay out a folder of stored tables as this warehouse (a one-off migration).
-
-        Readings and hourly rows gain their ``local_date`` partition column; contents are
-        otherwise unchanged.
-        """
-        r = folder.readings()
-        self.append_readings(r.withColumn("local_date", self.cal.local_date("timestamp")))
-        h = folder.hourly()
-        self._write_partitioned(
-            h.withColumn("local_date", self.cal.local_date("timestamp_hour")), "hourly", "local_date", "overwrite"
-        )
-        self.append_stations(folder.stations())
-        return self

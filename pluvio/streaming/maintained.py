@@ -12,9 +12,25 @@ from pyspark.sql import types as T
 from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.operators import sequences as SEQ
 from pluvio.operators.alerts import first_exceedance_from_daily
+from pluvio.plans.snapshots import read_snapshot, write_run
 
 STATION_BUCKETS = 64
 
+# A station as first listed, with the position of that listing in arrival order.
+STATION_LISTING = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("request_date", T.DateType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("station_pos", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("extraction_timestamp", T.TimestampType()),
+    ]
+)
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of ``folder`` (optionally only names matching ``glob``)."""
@@ -194,30 +210,34 @@ def ingest_pages(pages: DataFrame, wh, root: str, checkpoint: str, clock=None) -
 
     Pages are staged per batch; each batch re-evaluates the units it touched over all
     their staged rows, loads the newly loadable ones, and merges their readings with
-    earlier stream loads keeping the first in arrival order.  Stored seed rows never
-    change.  Refused units are written to the quarantine table.
+    earlier stream loads keeping the first in arrival order; so are their stations, since a
+    later batch can bring an earlier date.  Stored seed rows never change.  Refused units are
+    written to the quarantine table.
     """
     from pluvio.plans import ingest as I
     from pluvio.sources.pages import UNIT
 
     stage = os.path.join(root, "pages_stage")
     loaded_path = os.path.join(root, "loaded_units")
+    stations_path = os.path.join(root, "stream_stations")
     order_cols = I.READING_ORDER
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
         b = batch.withColumn("batch_id", F.lit(batch_id))
-        b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(stage)
+        b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_date", "batch_id").parquet(stage)
         # Every unit of a touched request date is re-evaluated, so the quarantine folder of
         # that date is rewritten whole.
-        touched = batch.select("request_date").distinct()
-        staged = spark.read.parquet(stage).drop("batch_id").join(touched, "request_date", "left_semi")
+        touched = [r[0] for r in batch.select("request_date").distinct().collect()]
+        if not touched:
+            return
+        staged = spark.read.parquet(stage).drop("batch_id").where(F.col("request_date").isin(touched))
         pb = I.page_batch(staged, cal=wh.cal)
         loaded = read_table(spark, loaded_path, T.StructType([T.StructField("region", T.StringType()), T.StructField("request_date", T.DateType()), T.StructField("batch_id", T.LongType())]))
         complete = pb.chains.where(F.col("status") == "complete").select(*UNIT)
         loadable = complete.join(pb.rejected.select(*UNIT), UNIT, "left_anti").join(loaded.select(*UNIT), UNIT, "left_anti").checkpoint()
-        wh.overwrite_quarantine(pb.rejected, [r[0] for r in touched.collect()])
+        wh.overwrite_quarantine(pb.rejected, touched)
         if loadable.isEmpty():
             return
         cands = pb.conformed.join(loadable, UNIT, "left_semi")
@@ -230,11 +250,14 @@ def ingest_pages(pages: DataFrame, wh, root: str, checkpoint: str, clock=None) -
         best = both.groupBy("station_id", "timestamp").agg(F.min(F.struct(*order_cols, "value", "extraction_timestamp", "local_date")).alias("f"))
         merged = best.select("station_id", "timestamp", *[F.col(f"f.{c}").alias(c) for c in order_cols + ["value", "extraction_timestamp", "local_date"]]).checkpoint()
         overwrite_partitions(merged, os.path.join(root, "stream_readings"), "local_date")
-        st_f = I.first_stations(pb.accepted_stations().join(loadable, UNIT, "left_semi"))
-        new_st = st_f.join(wh.stations().select("id"), "id", "left_anti").select(
-            "id", "name", "latitude", "longitude", F.lit(now).cast("timestamp").alias("extraction_timestamp")
+        listed = I.first_stations(pb.accepted_stations().join(loadable, UNIT, "left_semi"))
+        unknown = listed.join(wh.stations().select("id"), "id", "left_anti").withColumn(
+            "extraction_timestamp", F.lit(now).cast("timestamp")
         )
-        wh.append_stations(new_st)
+        both = read_snapshot(spark, stations_path, STATION_LISTING).unionByName(unknown)
+        fields = STATION_LISTING.fieldNames()[1:]
+        first = both.groupBy("id").agg(F.min(F.struct(*fields)).alias("f"))
+        write_run(first.select("id", *[F.col(f"f.{c}").alias(c) for c in fields]), stations_path)
         loadable.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(loaded_path)
