@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
+from pluvio.functions.calendar import (
+    LOCAL, MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, LocalCalendar, floor_div, parse_date,
+)
 from pluvio.functions.numeric import exact_mean, to_hundredths
 
 
@@ -177,3 +179,44 @@ def network_monthly_summary(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> Da
         F.lit(None).cast("string").alias("station_id"), "total_value", "n_stations", "n_hours",
     )
     return station_level.unionByName(month_level).unionByName(year_level)
+
+
+def totals_in_zone(readings: DataFrame, zone: str) -> DataFrame:
+    """Hourly, daily and monthly totals in the local time of a named zone, such as ``Europe/Berlin``.
+
+    An hour that the clocks repeat is two hours, and a day has its real length.  Readings are
+    reduced to hours once; days and months are sums of hours.
+    """
+    instant = F.unix_micros("timestamp")
+    wall = F.unix_micros(F.from_utc_timestamp("timestamp", zone))
+    hours = readings.groupBy(
+        "station_id",
+        (instant - F.pmod(wall, F.lit(MICROS_PER_HOUR))).alias("start"),
+        F.date_from_unix_date(floor_div(wall, MICROS_PER_DAY).cast("int")).alias("first_day"),
+    ).agg(F.sum(F.col("value").cast("long")).alias("total_value"), F.count(F.lit(1)).alias("n_readings"))
+
+    def midnight(day):
+        wall_clock = F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
+        return F.unix_micros(F.to_utc_timestamp(wall_clock, zone))
+
+    def sums(rows, first_day, next_start):
+        return (
+            rows.withColumn("first_day", first_day)
+            .groupBy("station_id", "first_day")
+            .agg(F.sum("total_value").alias("total_value"), F.sum("n_readings").alias("n_readings"))
+            .withColumn("start", midnight(F.col("first_day")))
+            .withColumn("end", midnight(next_start))
+        )
+
+    days = sums(hours, F.col("first_day"), F.date_add("first_day", 1))
+    months = sums(days, F.trunc("first_day", "MM"), F.add_months("first_day", 1))
+    levels = [("hour", hours.withColumn("end", F.col("start") + F.lit(MICROS_PER_HOUR))), ("day", days), ("month", months)]
+    parts = [
+        rows.select(
+            F.lit(level).alias("level"), "station_id", F.timestamp_micros("start").alias("period_start"),
+            ((F.col("end") - F.col("start")) / F.lit(MICROS_PER_MINUTE)).cast("int").alias("period_minutes"),
+            "total_value", "n_readings",
+        )
+        for level, rows in levels
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -177,3 +177,36 @@ def gap_fill_estimates(hourly: DataFrame, stations: DataFrame, nearest: DataFram
         F.when(F.col("n_zero") > 0, F.col("zero_mean")).otherwise(F.col("wv") / F.col("ws")).alias("estimate"),
         F.when(F.col("n_zero") > 0, F.col("n_zero")).otherwise(F.coalesce("n_all", F.lit(0))).cast("int").alias("n_used"),
     )
+
+
+def rainfall_map(
+    daily: DataFrame, stations: DataFrame, south: int = 40, north: int = 59, west: int = 1140, east: int = 1169
+) -> DataFrame:
+    """Each map cell of 0.1 by 0.1 degrees and day, with the total of the nearest station that reported.
+
+    The limits are cell numbers, both ends included.  Every station gets its place in each
+    cell's order of nearness once; a day's station is then the smallest place among those that
+    reported, which is combined before the shuffle.
+    """
+    reporting = daily.select("station_id", "local_date", "total_value")
+    cells = _positions(stations).withColumn(
+        "cell_lat", F.explode(F.sequence(F.lit(south), F.lit(north)))
+    ).withColumn("cell_lon", F.explode(F.sequence(F.lit(west), F.lit(east))))
+    distance = haversine_km(
+        (F.col("cell_lat") + 0.5) / 10, (F.col("cell_lon") + 0.5) / 10, F.col("latitude"), F.col("longitude")
+    )
+    nearness = Window.partitionBy("cell_lat", "cell_lon").orderBy("distance_km", "station_id")
+    places = (
+        cells.select("cell_lat", "cell_lon", F.col("id").alias("station_id"), distance.alias("distance_km"))
+        .withColumn("place", F.row_number().over(nearness))
+        .checkpoint()
+    )
+    nearest = (
+        reporting.select("station_id", "local_date")
+        .join(places.select("station_id", "cell_lat", "cell_lon", "place"), "station_id")
+        .groupBy("cell_lat", "cell_lon", "local_date")
+        .agg(F.min("place").alias("place"))
+    )
+    return nearest.join(places, ["cell_lat", "cell_lon", "place"]).join(reporting, ["station_id", "local_date"]).select(
+        "cell_lat", "cell_lon", "local_date", "station_id", "distance_km", "total_value"
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
+from pluvio.functions.numeric import round_half_away_to_int
 from pluvio.operators import validation as V
 from pluvio.plans.warehouse import Warehouse
 from pluvio.sources import pages as P
@@ -45,10 +46,13 @@ class PageBatch:
 
 
 def page_batch(
-    pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCAL, materialize: bool = True, id_length: int = 4
+    pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCAL, materialize: bool = True, id_length: int = 4,
+    latest: bool = False,
 ) -> PageBatch:
     """Parse and validate the landed pages of request dates ``[start, end]``.
 
+    Of repeated fetches of a page the first counts, or the last with ``latest``.
+
     With ``materialize`` the parsed pages are checkpointed to the shared checkpoint
     folder, so the JSON is decoded once and later stages do not depend on the lineage.
     """
@@ -56,7 +60,7 @@ def page_batch(
     if start is not None:
         s, e = parse_date(start), parse_date(end)
         landed = pages.where(F.col("request_date").between(F.lit(s), F.lit(e)))
-    parsed = P.parse_bodies(P.effective_pages(landed)).drop("body")
+    parsed = P.parse_bodies(P.effective_pages(landed, latest)).drop("body")
     if materialize:
         parsed = parsed.checkpoint(eager=True)
     flat_r = P.flatten_readings(parsed)
@@ -145,6 +149,30 @@ def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime)
     return batch
 
 
+def ingest_decimals(wh: Warehouse, pages: DataFrame, start, end, scale: int = 1) -> None:
+    """Load the landed pages of ``[start, end]`` into the table of decimal readings.
+
+    Each value is kept with ``scale`` decimals, and beside it in whole millimetres.  Refusal
+    and first-write-wins are those of ``ingest_range``.
+    """
+    batch = page_batch(pages, start, end, wh.cal)
+    first, last = parse_date(start), parse_date(end)
+    wh.overwrite_quarantine(batch.rejected, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
+    written = F.col("value")
+    both = F.struct(
+        written.cast(f"decimal({11 + scale},{scale})").alias("value"), round_half_away_to_int(written).alias("whole_mm")
+    )
+    candidates = (
+        batch.flat_readings.join(batch.rejected.select(*P.UNIT), P.UNIT, "left_anti")
+        .withColumn("value", both)
+        .withColumn("timestamp", P.parse_instant(F.col("ts_text")))
+        .withColumn("local_date", wh.cal.local_date("timestamp"))
+    )
+    firsts = first_readings(candidates).select("station_id", "timestamp", "value.*", "local_date").checkpoint(eager=True)
+    keys = prune_stored_readings(wh.decimal_readings(scale), firsts).select("station_id", "timestamp")
+    wh.append_decimal_readings(firsts.join(keys, ["station_id", "timestamp"], "left_anti"))
+
+
 def ingest_audit(batch: PageBatch, stored_readings: DataFrame, stored_stations: DataFrame) -> DataFrame:
     """Per unit: what an ingest of the batch reads, would load, and refuses."""
     pages = batch.chains.select(*P.UNIT, "n_pages")

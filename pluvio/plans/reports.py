@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.functions.calendar import LOCAL
 from pluvio.operators import alerts as A
+from pluvio.operators import coverage as C
 from pluvio.operators import rollups as R
 from pluvio.sources.tables import TableFolder
 
@@ -337,3 +338,38 @@ def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = TableFolder(spark, tables_dir)
     return ram(t.readings(), t.stations())
+
+
+# ---------------------------------------------------------------------------
+# Coverage, outlook and map
+# ---------------------------------------------------------------------------
+
+def hourly_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how many hours of its active span have no hourly row."""
+    return C.hourly_gap_report(TableFolder(spark, tables_dir).hourly())
+
+
+def alert_coverage_review(spark: SparkSession, tables_dir: str, min_share: float = 0.9) -> DataFrame:
+    """Past alerts judged again without the incomplete months of their history."""
+    t = TableFolder(spark, tables_dir)
+    return C.alert_coverage_review(t.hourly(), t.stations(), min_share)
+
+
+def exceedance_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every past day, how likely its month looked to beat the average, and whether it did."""
+    return C.exceedance_outlook(TableFolder(spark, tables_dir).hourly())
+
+
+def rainfall_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's rainfall over the whole area, from the nearest station that reported."""
+    from pluvio.operators.spatial import rainfall_map as rain_map
+
+    t = TableFolder(spark, tables_dir)
+    return rain_map(R.daily_totals(t.readings()), t.stations())
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str, start="2024-06-01", end="2024-06-30") -> DataFrame:
+    """Date ranges of each regional feed that have to be fetched again, with the reasons."""
+    from pluvio.plans.upkeep import refetch_plan as plan
+
+    return plan(TableFolder(spark, tables_dir).pages(), start, end)

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, parse_date
 from pluvio.operators import alerts as A
+from pluvio.operators.rollups import totals_in_zone
 from pluvio.plans import baseline as B
 from pluvio.plans import daily as D
 from pluvio.plans import hourly as H
 from pluvio.plans import ingest as I
+from pluvio.plans import upkeep as U
+from pluvio.plans.snapshots import read_snapshot, write_run
 from pluvio.plans.warehouse import Warehouse
 from pluvio.session import scratch_folder
 from pluvio.sources.tables import READINGS, HOURLY, STATIONS, TableFolder
@@ -181,3 +184,29 @@ def process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     if first_daily is not None and D._parse_or_none(first_daily[0]) is not None:
         D.snapshot_in_force(wh, D._parse_or_none(first_daily[0]))
     return D.process_requests(wh, reqs, folder.pages())
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each station's name and position, as stored in the history table."""
+    folder = TableFolder(spark, tables_dir)
+    path = scratch_folder(spark, "station-history")
+    U.update_station_history(spark, path, I.page_batch(folder.pages()), folder.stations())
+    return read_snapshot(spark, path, U.STATION_HISTORY)
+
+
+def rebuild_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
+    """Hourly, daily and monthly totals in the local time of ``zone``, stored by level."""
+    path = scratch_folder(spark, "totals-in-zone")
+    totals = totals_in_zone(TableFolder(spark, tables_dir).readings(), zone)
+    write_run(totals, path, "level")
+    return read_snapshot(spark, path, totals.schema).select(*totals.columns)
+
+
+def ingest_decimal_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, scale: int = 1) -> DataFrame:
+    """Hourly totals of readings loaded with decimals, beside those in whole millimetres."""
+    wh = Warehouse(spark, scratch_folder(spark, "decimals"))
+    I.ingest_decimals(wh, TableFolder(spark, tables_dir).pages(), start, end, scale)
+    hour = LOCAL.hour_start("timestamp").alias("timestamp_hour")
+    return wh.decimal_readings(scale).groupBy("station_id", hour).agg(
+        F.sum("value").alias("value"), F.sum(F.col("whole_mm").cast("long")).alias("whole_mm"), F.count(F.lit(1)).alias("n_readings")
+    )

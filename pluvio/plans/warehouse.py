@@ -3,6 +3,7 @@
 Layout under one root folder:
 
 * ``readings/local_date=.../`` - insert-only readings, one folder per local date.
+* ``decimal_readings/local_date=.../`` - readings with decimals, for networks that keep them.
 * ``stations/`` - insert-only station rows (a small dimension).
 * ``hourly/run=.../local_date=.../`` - hourly totals; an upsert writes the dates it touches
   anew, and the newest complete run of each date counts.
@@ -107,6 +108,11 @@ class Warehouse:
     def appended_stations(self) -> DataFrame:
         return self._read("stations", S.STATIONS)
 
+    def decimal_readings(self, scale: int = 1) -> DataFrame:
+        """Readings kept with ``scale`` decimals, and the same in whole millimetres."""
+        schema = f"station_id string, timestamp timestamp, value decimal({11 + scale},{scale}), whole_mm int, local_date date"
+        return self._read("decimal_readings", T.StructType.fromDDL(schema))
+
     def written_hours(self) -> DataFrame:
         """The hourly rows of the dates this warehouse wrote itself."""
         folders = partition_folders(self.spark, self.path("hourly"), "local_date")
@@ -182,6 +188,9 @@ class Warehouse:
         """Replace the stored readings of the dates present in ``rows``; others stay untouched."""
         self._write_readings(rows, "overwrite")
 
+    def append_decimal_readings(self, rows: DataFrame) -> None:
+        self._by_date(rows).write.mode("append").partitionBy("local_date").parquet(self.path("decimal_readings"))
+
     def append_stations(self, rows: DataFrame) -> None:
         rows.select(*S.STATIONS.fieldNames()).write.mode("append").parquet(self.path("stations"))
 

@@ -71,15 +71,16 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_WITH_OFFSET), text.try_cast("timestamp"))
 
 
-def effective_pages(pages: DataFrame) -> DataFrame:
-    """Per page of each unit, the successful fetch that landed first.
+def effective_pages(pages: DataFrame, latest: bool = False) -> DataFrame:
+    """Per page of each unit, the successful fetch that landed first (or last, with ``latest``).
 
-    Ties on fetch time go to the smaller landing id; identical repeated landings collapse.
+    Ties on fetch time go to the smaller (larger) landing id; identical repeated landings collapse.
     Failed fetches are ignored.  One small group per page number, so this is a cheap
     partial aggregation.
     """
     ok = pages.where(F.col("http_status") == 200)
-    first = ok.groupBy(*PAGE_KEY).agg(F.min(F.struct("fetched_at", "page_id", "body")).alias("f"))
+    pick = F.max if latest else F.min
+    first = ok.groupBy(*PAGE_KEY).agg(pick(F.struct("fetched_at", "page_id", "body")).alias("f"))
     return first.select(
         *PAGE_KEY, F.col("f.page_id").alias("page_id"), F.col("f.fetched_at").alias("fetched_at"), F.col("f.body").alias("body")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,6 +201,34 @@ def first_exceedance(hourly: DataFrame, daily_path: str, out_path: str, checkpoi
     q.awaitTermination()
 
 
+def month_to_date(hourly: DataFrame, daily_path: str, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:
+    """Keep running month totals per station from a stream of hourly rows.
+
+    Daily sums live in Spark state.  A late row changes the later days of its month, so each
+    batch recomputes the months it touches from the stored days, and no others.
+    """
+    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
+        F.sum(F.col("value").cast("long")).alias("day_total")
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("month_start", F.trunc("local_date", "MM")).checkpoint()
+        months = [r[0] for r in changed.select("month_start").distinct().collect()]
+        if not months:
+            return
+        upsert_by_key(changed, daily_path, ["station_id", "local_date"], "month_start")
+        days = changed.sparkSession.read.parquet(daily_path).where(F.col("month_start").isin(months))
+        running = (
+            Window.partitionBy("station_id", "month_start")
+            .orderBy("local_date")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        overwrite_partitions(days.withColumn("mtd_total", F.sum("day_total").over(running)), out_path, "month_start")
+
+    q = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
 # ---------------------------------------------------------------------------
 # Landed pages
 # ---------------------------------------------------------------------------

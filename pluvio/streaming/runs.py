@@ -66,6 +66,14 @@ def stream_first_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.read_results(spark, out)
 
 
+def stream_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running month totals per station and day after streaming every hourly row."""
+    root, ck = _paths(spark, "stream-month")
+    out = os.path.join(root, "month_to_date")
+    M.month_to_date(_stream(spark, tables_dir, "gauge_hourly", HOURLY), os.path.join(root, "daily"), out, ck)
+    return spark.read.parquet(out).select("station_id", "local_date", "day_total", "mtd_total")
+
+
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings after streaming every landed page through the unit loader."""
     root, ck = _paths(spark, "stream-pages")
