@@ -70,11 +70,19 @@ def exceedances_for_date(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) ->
 def rank_alerts(alerts: DataFrame) -> DataFrame:
     """1-based position by total descending, then station id (binary order).
 
-    The alert set has at most one row per registered station, so the ordering window is
-    bounded by the size of the station dimension.
+    Only the counts of the distinct totals are added up in one place; the stations are
+    numbered within their total.
     """
-    w = Window.orderBy(F.col("total_value").desc(), F.col("station_id").asc())
-    return alerts.withColumn("alert_rank", F.row_number().over(w))
+    higher = Window.orderBy(F.col("total_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = alerts.groupBy("total_value").agg(F.count(F.lit(1)).alias("n"))
+    before = counts.select("total_value", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_before"))
+    within = F.row_number().over(Window.partitionBy("total_value").orderBy("station_id"))
+    return (
+        alerts.withColumn("within", within)
+        .join(before, "total_value")
+        .withColumn("alert_rank", (F.col("n_before") + F.col("within")).cast("int"))
+        .drop("within", "n_before")
+    )
 
 
 def exceedance_alerts(hourly: DataFrame, stations: DataFrame, date, cal: LocalCalendar = LOCAL) -> DataFrame:
