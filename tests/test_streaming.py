@@ -5,10 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from builders import local
 from compare import spark_rows
 from pluvio.operators import rollups as R
 from pluvio.operators import sequences as SEQ
-from pluvio.sources.tables import READINGS, TableFolder
+from pluvio.sources.tables import HOURLY, READINGS, TableFolder
 from pluvio.streaming import maintained as M
 
 
@@ -56,3 +57,22 @@ def test_hourly_daily_and_events_survive_restart(spark, data_dir, tmp_folder):
     assert spark_rows(daily) == spark_rows(R.daily_totals(full))
     events = spark.read.parquet(out + "/events").drop("station_bucket")
     assert spark_rows(events) == spark_rows(SEQ.rain_events(full))
+
+
+def test_month_to_date_counts_late_rows(spark, data_dir, tmp_folder):
+    hourly = TableFolder(spark, os.path.join(data_dir, "sf0.001")).hourly()
+    feed, out = os.path.join(tmp_folder, "feed"), os.path.join(tmp_folder, "out")
+    for part in (2, 0, 1):
+        hourly.where(F.pmod(F.xxhash64("station_id", "timestamp_hour"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(feed)
+        M.month_to_date(M.file_stream(spark, feed, HOURLY, glob="*.parquet"), out + "/daily", out + "/running", out + "/checkpoint")
+    got = spark.read.parquet(out + "/running").select("station_id", "local_date", "day_total", "mtd_total")
+    assert spark_rows(got) == spark_rows(R.month_to_date_totals(hourly))
+
+
+def test_a_late_reading_removes_an_outage(spark, tmp_folder):
+    feed, out = os.path.join(tmp_folder, "feed"), os.path.join(tmp_folder, "out")
+    for minutes, gaps in (((0, 110), 1), ((55,), 0)):
+        rows = [("K1", 0, local(2024, 6, 1, m // 60, m % 60), None) for m in minutes]
+        spark.createDataFrame(rows, READINGS).coalesce(1).write.mode("append").parquet(feed)
+        M.reporting_outages(M.file_stream(spark, feed, READINGS, glob="*.parquet"), out + "/stage", out + "/gaps", out + "/checkpoint")
+        assert M.read_results(spark, out + "/gaps").count() == gaps
