@@ -10,24 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.calendar import parse_date
+from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
 from pluvio.functions.numeric import INT_MAX, INT_MIN
 from pluvio.operators.rollups import hourly_rollup, in_day_range
 from pluvio.plans.ingest import ingest_range
 from pluvio.plans.warehouse import Warehouse
 
 
-def merged_hourly(wh: Warehouse, start, end, now: dt.datetime):
-    """The hourly rows of ``[start, end]`` after merging fresh totals (lazy)."""
-    fresh = hourly_rollup(wh.readings(), start, end, wh.cal).select(
-        "station_id", "timestamp_hour", F.col("value").alias("new_value")
-    )
-    old = in_day_range(wh.hourly(), "timestamp_hour", start, end, wh.cal).select(
-        "station_id", "timestamp_hour", F.col("value").alias("old_value"), "updated_at"
-    )
-    m = fresh.join(old, ["station_id", "timestamp_hour"], "full_outer")
+def merged_hourly(fresh: DataFrame, stored: DataFrame, now: dt.datetime, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """The ``stored`` hourly rows after merging ``fresh`` totals (lazy)."""
+    new = fresh.select("station_id", "timestamp_hour", F.col("value").alias("new_value"))
+    old = stored.select("station_id", "timestamp_hour", F.col("value").alias("old_value"), "updated_at")
+    m = new.join(old, ["station_id", "timestamp_hour"], "full_outer")
     guarded = F.when(
         (F.col("new_value") < F.lit(INT_MIN)) | (F.col("new_value") > F.lit(INT_MAX)),
         F.raise_error(F.lit("hourly total outside the INT range; nothing was written")),
@@ -37,7 +34,7 @@ def merged_hourly(wh: Warehouse, start, end, now: dt.datetime):
         F.coalesce(guarded.cast("int"), F.col("old_value")).alias("value"),
         "timestamp_hour",
         F.coalesce(F.col("updated_at"), F.lit(now).cast("timestamp")).alias("updated_at"),
-        wh.cal.local_date("timestamp_hour").alias("local_date"),
+        cal.local_date("timestamp_hour").alias("local_date"),
     )
 
 
@@ -49,7 +46,9 @@ def upsert_hourly(wh: Warehouse, start, end, now: dt.datetime) -> None:
     """
     if parse_date(start) > parse_date(end):
         return
-    wh.overwrite_hourly_dates(merged_hourly(wh, start, end, now))
+    fresh = hourly_rollup(wh.all_readings(), start, end, wh.cal)
+    stored = in_day_range(wh.hourly(), "timestamp_hour", start, end, wh.cal)
+    wh.overwrite_hourly_dates(merged_hourly(fresh, stored, now, wh.cal))
 
 
 def backfill(wh: Warehouse, pages, start, end, now: dt.datetime) -> None:

@@ -144,7 +144,7 @@ def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime)
     batch = page_batch(pages, start, end, wh.cal)
     first, last = parse_date(start), parse_date(end)
     wh.overwrite_quarantine(batch.rejected, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
-    wh.append_readings(new_readings(batch, wh.readings(), now))
+    wh.append_readings(new_readings(batch, wh.all_readings(), now))
     wh.append_stations(new_stations(batch, wh.stations(), now))
     return batch
 

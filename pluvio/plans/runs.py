@@ -16,6 +16,7 @@ from pluvio.functions.calendar import LOCAL, parse_date
 from pluvio.operators import alerts as A
 from pluvio.operators.rollups import totals_in_zone
 from pluvio.plans import baseline as B
+from pluvio.plans import corrections as C
 from pluvio.plans import daily as D
 from pluvio.plans import hourly as H
 from pluvio.plans import ingest as I
@@ -72,7 +73,7 @@ def insert_new_readings(spark: SparkSession, tables_dir: str, now=None) -> DataF
     """The readings that an ingest of every landed page appends."""
     wh, folder = open_warehouse(spark, tables_dir, "new-readings")
     batch = I.page_batch(folder.pages())
-    wh.append_readings(I.new_readings(batch, wh.readings(), _clock(now, _after_range(DEFAULT_END))))
+    wh.append_readings(I.new_readings(batch, wh.all_readings(), _clock(now, _after_range(DEFAULT_END))))
     return wh.appended_readings().select(*READING_COLS)
 
 
@@ -153,6 +154,18 @@ def ingest_resume(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end
     return wh.hourly().select(*HOURLY_COLS)
 
 
+def restate_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, now=None) -> DataFrame:
+    """The hours that change when the latest fetches of ``[start, end]`` correct the stored readings."""
+    wh, folder = open_warehouse(spark, tables_dir, "restatement")
+    return C.restate_range(wh, folder.pages(), start, end, _clock(now, _after_range(end)))
+
+
+def retire_readings(spark: SparkSession, tables_dir: str, cutoff="2024-03-01") -> DataFrame:
+    """The station-days before ``cutoff``, and whether their readings went to the archive."""
+    wh, _ = open_warehouse(spark, tables_dir, "retirement")
+    return C.retire_readings(wh, cutoff)
+
+
 def refresh_baseline(spark: SparkSession, tables_dir: str, processed_date="2024-03-01", now=None, force: bool = False) -> DataFrame:
     """The snapshot after a (gated) refresh for ``processed_date``."""
     wh, _ = open_warehouse(spark, tables_dir, "baseline")

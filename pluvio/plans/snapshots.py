@@ -46,16 +46,19 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(f"{path}/run={max(runs)}")
 
 
-def partition_folders(spark: SparkSession, path: str, part: str) -> dict[str, str]:
-    """The newest complete folder of each value of the partition column ``part``."""
+def newest_runs(spark: SparkSession, path: str, part: str) -> dict[str, int]:
+    """The number of the newest complete run that has each value of the partition column ``part``."""
     newest = {}
     for n, names in _complete_runs(spark, path).items():
-        for name in names:
-            if name.startswith(part + "="):
-                newest[name.removeprefix(part + "=")] = f"{path}/run={n}/{name}"
+        newest |= {name.removeprefix(part + "="): n for name in names if name.startswith(part + "=")}
     return newest
 
 
+def partition_folders(spark: SparkSession, path: str, part: str) -> dict[str, str]:
+    """The newest complete folder of each value of the partition column ``part``."""
+    return {value: f"{path}/run={n}/{part}={value}" for value, n in newest_runs(spark, path, part).items()}
+
+
 def read_partitions(spark: SparkSession, path: str, folders: dict[str, str], schema: T.StructType) -> DataFrame:
     """The rows of the given partition folders, with the partition column of ``schema``."""
     if not folders:

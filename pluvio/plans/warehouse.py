@@ -2,7 +2,12 @@
 
 Layout under one root folder:
 
-* ``readings/local_date=.../`` - insert-only readings, one folder per local date.
+* ``readings/after=.../local_date=.../`` - appended readings, one folder per local date.
+* ``rewritten_readings/run=.../local_date=.../`` - dates whose readings were corrected or thinned
+  out; the newest complete run of a date counts instead of everything stored for it before.
+  ``after`` is the newest run there was when readings were appended, so later ones still count.
+* ``archive/run=.../local_date=.../`` - retired readings; the newest complete run of a date counts.
+* ``corrections/`` - the values that corrections replaced.
 * ``decimal_readings/local_date=.../`` - readings with decimals, for networks that keep them.
 * ``stations/`` - insert-only station rows (a small dimension).
 * ``hourly/run=.../local_date=.../`` - hourly totals; an upsert writes the dates it touches
@@ -13,7 +18,7 @@ Layout under one root folder:
 * ``quarantine/request_date=.../`` - refused units and their reasons.
 
 Writes are appends of rows whose keys are absent (readings, stations), new runs beside the
-old ones (hourly, baseline: rows that could not be computed again), or dynamic overwrites of
+old ones (rewritten readings, archive, hourly, baseline: rows that could not be computed again), or dynamic overwrites of
 whole partitions (alerts, outbox, quarantine).  Every job recomputes from the stored state,
 so a rerun after an interruption converges to the uninterrupted result.  An overwritten partition without new
 rows gets a row that holds only its date, in place of the old rows; reads leave it out.
@@ -35,10 +40,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar
-from pluvio.plans.snapshots import partition_folders, read_partitions, read_snapshot, write_run
+from pluvio.plans.snapshots import newest_runs, partition_folders, read_partitions, read_snapshot, write_run
 from pluvio.sources import tables as S
 
 DATE_PART = T.StructField("local_date", T.DateType())
+AFTER_PART = T.StructField("after", T.IntegerType())
 
 ALERTS = T.StructType(
     [
@@ -68,6 +74,17 @@ QUARANTINE = T.StructType(
     ]
 )
 
+CORRECTIONS = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("old_value", T.IntegerType()),
+        T.StructField("new_value", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("corrected_at", T.TimestampType()),
+    ]
+)
+
 
 def _with(schema: T.StructType, field: T.StructField) -> T.StructType:
     return T.StructType(list(schema.fields) + [field])
@@ -102,8 +119,21 @@ class Warehouse:
 
     # ---- reads -------------------------------------------------------------
     def appended_readings(self) -> DataFrame:
-        """The readings this warehouse stored itself, without those of the seed."""
-        return self._read("readings", _with(S.READINGS, DATE_PART))
+        """The live readings that were appended, without those of the seed and of rewritten dates."""
+        rows = self._read("readings", _with(_with(S.READINGS, AFTER_PART), DATE_PART))
+        rewritten = self._rewritten_dates()
+        if rewritten:
+            run_of = F.create_map(*[F.lit(x) for date, n in rewritten.items() for x in (dt.date.fromisoformat(date), n)])
+            rows = rows.where(F.col("after") >= F.coalesce(run_of[F.col("local_date")], F.lit(0)))
+        return rows.drop("after")
+
+    def _rewritten_dates(self) -> dict[str, int]:
+        return newest_runs(self.spark, self.path("rewritten_readings"), "local_date")
+
+    def _newest(self, table: str, schema: T.StructType) -> DataFrame:
+        """The rows of each local date in the newest complete run that has it."""
+        folders = partition_folders(self.spark, self.path(table), "local_date")
+        return read_partitions(self.spark, self.path(table), folders, _with(schema, DATE_PART))
 
     def appended_stations(self) -> DataFrame:
         return self._read("stations", S.STATIONS)
@@ -115,29 +145,46 @@ class Warehouse:
 
     def written_hours(self) -> DataFrame:
         """The hourly rows of the dates this warehouse wrote itself."""
-        folders = partition_folders(self.spark, self.path("hourly"), "local_date")
-        return read_partitions(self.spark, self.path("hourly"), folders, _with(S.HOURLY, DATE_PART))
+        return self._newest("hourly", S.HOURLY)
 
     def readings(self) -> DataFrame:
-        own = self.appended_readings()
+        """The live readings: all that are stored but for the retired ones."""
+        own, rewritten = self.appended_readings(), self._rewritten_dates()
+        if rewritten:
+            own = own.unionByName(self._newest("rewritten_readings", S.READINGS).where("station_id is not null"))
         if self.seed is None:
             return own
         seed = self.seed.readings().withColumn("local_date", self.cal.local_date("timestamp"))
-        return own.unionByName(seed)
+        return own.unionByName(self._without_dates(seed, rewritten))
+
+    def archived_readings(self) -> DataFrame:
+        return self._newest("archive", S.READINGS)
+
+    def all_readings(self) -> DataFrame:
+        """Live and retired readings; of a key that is in both, the live one."""
+        live = self.readings()
+        if not newest_runs(self.spark, self.path("archive"), "local_date"):
+            return live
+        key = ["local_date", "station_id", "timestamp"]
+        return live.unionByName(self.archived_readings().join(live.select(*key), key, "left_anti"))
+
+    def corrections(self) -> DataFrame:
+        return self._read("corrections", CORRECTIONS)
+
+    @staticmethod
+    def _without_dates(rows: DataFrame, dates) -> DataFrame:
+        return rows.where(~F.col("local_date").isin([dt.date.fromisoformat(d) for d in dates])) if dates else rows
 
     def stations(self) -> DataFrame:
         own = self.appended_stations()
         return own if self.seed is None else own.unionByName(self.seed.stations())
 
     def hourly(self) -> DataFrame:
-        folders = partition_folders(self.spark, self.path("hourly"), "local_date")
-        own = read_partitions(self.spark, self.path("hourly"), folders, _with(S.HOURLY, DATE_PART))
+        own = self.written_hours()
         if self.seed is None:
             return own
         seed = self.seed.hourly().withColumn("local_date", self.cal.local_date("timestamp_hour"))
-        if folders:
-            seed = seed.where(~F.col("local_date").isin([dt.date.fromisoformat(d) for d in folders]))
-        return own.unionByName(seed)
+        return own.unionByName(self._without_dates(seed, newest_runs(self.spark, self.path("hourly"), "local_date")))
 
     def baseline(self) -> DataFrame:
         return read_snapshot(self.spark, self.path("baseline"), S.BASELINE)
@@ -171,22 +218,27 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def _write_readings(self, rows: DataFrame, mode: str) -> None:
-        (
-            self._by_date(rows.select(*S.READINGS.fieldNames(), "local_date"))
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("local_date")
-            .parquet(self.path("readings"))
-        )
-
     def append_readings(self, rows: DataFrame) -> None:
         """Append readings (columns of READINGS plus ``local_date``)."""
-        self._write_readings(rows, "append")
+        after = F.lit(max(self._rewritten_dates().values(), default=0)).alias("after")
+        by_date = self._by_date(rows.select(*S.READINGS.fieldNames(), after, "local_date"))
+        by_date.write.mode("append").partitionBy("after", "local_date").parquet(self.path("readings"))
+
+    def overwrite_reading_dates(self, rows: DataFrame, emptied: list = ()) -> None:
+        """Replace the live readings of the dates in ``rows`` or ``emptied``; others stay untouched.
+
+        A date in ``emptied`` may have no rows left.
+        """
+        marks = self.spark.createDataFrame([(d,) for d in emptied], T.StructType([DATE_PART]))
+        rows = rows.select(*S.READINGS.fieldNames(), "local_date").unionByName(marks, allowMissingColumns=True)
+        write_run(self._by_date(rows), self.path("rewritten_readings"), "local_date")
+
+    def overwrite_archive_dates(self, rows: DataFrame) -> None:
+        """Replace the archived readings of the dates present in ``rows``."""
+        write_run(self._by_date(rows.select(*S.READINGS.fieldNames(), "local_date")), self.path("archive"), "local_date")
 
-    def overwrite_reading_dates(self, rows: DataFrame) -> None:
-        """Replace the stored readings of the dates present in ``rows``; others stay untouched."""
-        self._write_readings(rows, "overwrite")
+    def append_corrections(self, rows: DataFrame) -> None:
+        rows.select(*CORRECTIONS.fieldNames()).write.mode("append").parquet(self.path("corrections"))
 
     def append_decimal_readings(self, rows: DataFrame) -> None:
         self._by_date(rows).write.mode("append").partitionBy("local_date").parquet(self.path("decimal_readings"))

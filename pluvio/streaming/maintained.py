@@ -270,7 +270,7 @@ def ingest_pages(pages: DataFrame, wh, root: str, checkpoint: str, clock=None) -
             return
         cands = pb.conformed.join(loadable, UNIT, "left_semi")
         firsts = I.first_readings(cands).withColumn("extraction_timestamp", F.lit(now).cast("timestamp"))
-        seed_keys = I.prune_stored_readings(wh.readings(), firsts).select("station_id", "timestamp")
+        seed_keys = I.prune_stored_readings(wh.all_readings(), firsts).select("station_id", "timestamp")
         fresh = firsts.join(seed_keys, ["station_id", "timestamp"], "left_anti").checkpoint()
         dates = [r[0] for r in fresh.select("local_date").distinct().collect()]
         prior = read_table(spark, os.path.join(root, "stream_readings"), fresh.schema).where(F.col("local_date").isin(dates))
