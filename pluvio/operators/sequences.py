@@ -83,20 +83,63 @@ def repeated_value_runs(readings: DataFrame, min_len: int = 12, bucket_us: int =
 
 def rain_events(readings: DataFrame, gap_minutes: int = 30, bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
     """Wet readings grouped into events split by dry intervals longer than the gap."""
-    wet = readings.where(F.col("value") > 0).select("station_id", "timestamp", "value")
-    p = with_previous(wet, "station_id", "timestamp", [], bucket_us)
+    spans = reading_spans(readings.where(F.col("value") > 0), gap_minutes, bucket_us)
+    return spans_as_events(spans)
+
+
+def spans_as_events(spans: DataFrame) -> DataFrame:
+    """Spans of wet readings under the column names of rain events."""
+    names = {"span_start": "event_start", "span_end": "event_end", "n_readings": "n_wet"}
+    return spans.withColumnsRenamed(names)
+
+
+def reading_spans(readings: DataFrame, gap_minutes: int, bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
+    """Readings of a station grouped into spans without an interval longer than the gap."""
+    rows = readings.select("station_id", "timestamp", "value")
+    p = with_previous(rows, "station_id", "timestamp", [], bucket_us)
     diff = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     starts = F.col("prev_timestamp").isNull() | (diff > F.lit(gap_minutes * MICROS_PER_MINUTE))
     p = p.withColumn("_start", F.when(starts, F.col("timestamp")))
-    r = carry_forward(p, "station_id", "timestamp", "_start", "event_start")
-    return r.groupBy("station_id", "event_start").agg(
-        F.max("timestamp").alias("event_end"),
-        F.count(F.lit(1)).alias("n_wet"),
+    r = carry_forward(p, "station_id", "timestamp", "_start", "span_start")
+    return r.groupBy("station_id", "span_start").agg(
+        F.max("timestamp").alias("span_end"),
+        F.count(F.lit(1)).alias("n_readings"),
         F.sum(F.col("value").cast("long")).alias("total_value"),
         F.max("value").alias("peak_value"),
     )
 
 
+def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The spans of all readings from those of separate parts of them, in any order.
+
+    Spans that overlap, or lie no further apart than the gap, become one.
+    """
+    in_order = Window.partitionBy("station_id").orderBy("span_start", "span_end")
+    ended = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("span_start") - F.unix_micros("ended") > F.lit(gap_minutes * MICROS_PER_MINUTE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        spans.withColumn("ended", ended)
+        .withColumn("span", F.count_if(F.col("ended").isNull() | apart).over(so_far))
+        .groupBy("station_id", "span")
+        .agg(
+            F.min("span_start").alias("span_start"),
+            F.max("span_end").alias("span_end"),
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("total_value").alias("total_value"),
+            F.max("peak_value").alias("peak_value"),
+        )
+        .drop("span")
+    )
+
+
+def gaps_between_spans(spans: DataFrame) -> DataFrame:
+    """The silent periods of each station, from the merged spans of its readings."""
+    ended = F.lag("span_end").over(Window.partitionBy("station_id").orderBy("span_start"))
+    gaps = spans.select("station_id", ended.alias("gap_start"), F.col("span_start").alias("gap_end")).where("gap_start is not null")
+    return gaps.withColumn("gap_seconds", floor_div(F.unix_micros("gap_end") - F.unix_micros("gap_start"), 1_000_000))
+
+
 def max_rolling_intensity(readings: DataFrame, width_minutes: int = 60, cal: LocalCalendar = LOCAL) -> DataFrame:
     """Per station and local day, the heaviest ``[t, t + width)`` sum starting at a reading.
 

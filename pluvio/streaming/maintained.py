@@ -133,27 +133,28 @@ def daily_totals(readings: DataFrame, out_path: str, checkpoint: str, cal: Local
 
 
 # ---------------------------------------------------------------------------
-# Sequence results recomputed per touched station bucket
+# Sequence results, kept as spans of readings
 # ---------------------------------------------------------------------------
 
-def _staged_recompute(stream: DataFrame, stage_path: str, out_path: str, checkpoint: str, compute, cols: list[str]) -> None:
-    """Stage each batch under its batch id, then recompute the touched station buckets.
+def _maintained_spans(stream: DataFrame, stage_path: str, out_path: str, checkpoint: str, gap_minutes: int, finish) -> None:
+    """Reduce each batch to spans of readings, then merge those of the touched station buckets.
 
-    Staging is keyed by (station bucket, batch id), so a replayed batch overwrites its own
-    files.  ``compute`` maps the staged rows of the touched buckets to result rows.
+    Only the spans are kept, never the readings.  They are staged by (station bucket, batch id),
+    so a replayed batch overwrites its own files and counts once.  ``finish`` turns merged spans
+    into result rows.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = batch.select(*cols).withColumn("station_bucket", station_bucket()).withColumn("batch_id", F.lit(batch_id))
-        buckets = [r[0] for r in staged.select("station_bucket").distinct().collect()]
+        spans = SEQ.reading_spans(batch, gap_minutes).withColumn("station_bucket", station_bucket())
+        spans = spans.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        buckets = [r[0] for r in spans.select("station_bucket").distinct().collect()]
         if not buckets:
             return
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        spans.repartition("station_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "station_bucket", "batch_id"
         ).parquet(stage_path)
-        rows = spark.read.parquet(stage_path).where(F.col("station_bucket").isin(buckets)).select(*cols)
-        result = compute(rows).withColumn("station_bucket", station_bucket()).checkpoint()
+        staged = batch.sparkSession.read.parquet(stage_path).where(F.col("station_bucket").isin(buckets))
+        result = finish(SEQ.merge_spans(staged, gap_minutes)).withColumn("station_bucket", station_bucket())
         replace_buckets(result, out_path, buckets)
 
     q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
@@ -162,18 +163,12 @@ def _staged_recompute(stream: DataFrame, stage_path: str, out_path: str, checkpo
 
 def rain_events(readings: DataFrame, stage_path: str, out_path: str, checkpoint: str, gap_minutes: int = 30) -> None:
     """Keep rain events per station; a late reading can merge or extend events."""
-    _staged_recompute(
-        readings.where(F.col("value") > 0), stage_path, out_path, checkpoint,
-        lambda rows: SEQ.rain_events(rows, gap_minutes), ["station_id", "timestamp", "value"],
-    )
+    _maintained_spans(readings.where(F.col("value") > 0), stage_path, out_path, checkpoint, gap_minutes, SEQ.spans_as_events)
 
 
 def reporting_outages(readings: DataFrame, stage_path: str, out_path: str, checkpoint: str, threshold_minutes: int = 60) -> None:
     """Keep silent periods per station; a late reading splits or removes a gap."""
-    _staged_recompute(
-        readings, stage_path, out_path, checkpoint,
-        lambda rows: SEQ.reporting_gaps(rows, threshold_minutes), ["station_id", "timestamp"],
-    )
+    _maintained_spans(readings, stage_path, out_path, checkpoint, threshold_minutes, SEQ.gaps_between_spans)
 
 
 def first_exceedance(hourly: DataFrame, daily_path: str, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:

@@ -45,6 +45,7 @@ def test_hourly_daily_and_events_survive_restart(spark, data_dir, tmp_folder):
         M.hourly_totals(s, out + "/hourly", ck + "/hourly")
         M.daily_totals(s, out + "/daily", ck + "/daily")
         M.rain_events(s, out + "/stage", out + "/events", ck + "/events")
+        M.reporting_outages(s, out + "/covered", out + "/outages", ck + "/outages")
 
     _stage(src, feed, names[:3])
     run()
@@ -55,8 +56,8 @@ def test_hourly_daily_and_events_survive_restart(spark, data_dir, tmp_folder):
     assert spark_rows(hourly) == spark_rows(R.hourly_rollup(full))
     daily = spark.read.parquet(out + "/daily").select("station_id", "local_date", "total_value", "n_readings", "max_value")
     assert spark_rows(daily) == spark_rows(R.daily_totals(full))
-    events = spark.read.parquet(out + "/events").drop("station_bucket")
-    assert spark_rows(events) == spark_rows(SEQ.rain_events(full))
+    assert spark_rows(M.read_results(spark, out + "/events")) == spark_rows(SEQ.rain_events(full))
+    assert spark_rows(M.read_results(spark, out + "/outages")) == spark_rows(SEQ.reporting_gaps(full))
 
 
 def test_month_to_date_counts_late_rows(spark, data_dir, tmp_folder):
