@@ -232,6 +232,37 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonymise(odd, "key").count() == odd.count()
 
 
+def test_pseudonyms_in_every_usual_notation(spark):
+    # Made-up personal data; each line has one telephone number, one day or one card in several notations.
+    same = [
+        ["212-555-0100", "(212) 555-0100", "+12125550100", "1-212-555-0100", "phone 2125550100"],
+        ["+44 20 7946 0958", "020 7946 0958", "0044 20 7946 0958", "+442079460958"],
+        ["+49 (0)30 901820", "030 901820", "Tel.: 030901820"],
+        ["378282246310005", "3782 822463 10005"], ["4222222222222"], ["30569309025904"], ["6304000000000000000"],
+        ["4111111111111111", "4111 1111 1111 1111"],
+    ]
+    days = [
+        "2024-03-14", "2024/03/14", "14.03.2024", "3/14/2024", "14/03/2024", "14 March 2024", "March 14, 2024",
+        "14th March 2024", "14. März 2024", "14 mars 2024", "14 de marzo de 2024",
+    ]
+    # Made-up numbers that are no personal data: wrong check digits, no such day, versions, amounts.
+    stay = [
+        "2125550100", "912 345 678", "378282246310006", "4222222222223", "6304000000000000001", "31.02.2024", "2/30/2024",
+        "February 30, 2024", "3.11.10", "1,234,567,890", "3.14159265358979", "978-3-16-148410-0", "1999-2024",
+    ]
+    texts = [*sum(same, []), *days, "3/14/24", "14.03.24", *stay]
+    docs = spark.createDataFrame([(i, f"see {t}, then") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {texts[r.doc_id]: (r.text[4:-6], r.replaced) for r in pseudonymise(docs, "key").collect()}
+    assert {t: got[t] for t in stay} == {t: (t, 0) for t in stay}
+    assert all(got[t][1] == 1 and got[t][0] != t for t in texts if t not in stay)
+    assert all(re.sub(r"\d", "0", got[t][0]) == re.sub(r"\d", "0", t) for t in sum(same, []))
+    for group in same:
+        assert len({re.sub(r"\D", "", got[t][0])[-6:] for t in group}) == 1
+    year, month, day = got["2024-03-14"][0].split("-")
+    assert got["14.03.2024"][0] == f"{day}.{month}.{year}" and got["3/14/2024"][0] == f"{int(month)}/{day}/{year}"
+    assert all(year in got[t][0] and day in got[t][0] for t in days)
+
+
 def test_preference_examples(spark):
     # Made-up chat turns.
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello <|end|>"), (2, "user", "Sum?")]
