@@ -36,18 +36,20 @@ def contaminated(
 
     Words are compared in lower case and without punctuation.  Items with fewer than
     ``shingle_words`` words, null ones included, say too little to be searched for.  Documents in
-    which nothing is found have no row.  Rows equal in ``item_id`` count as one item.
+    which nothing is found have no row.  An item is known by its id and text together, as ids can be
+    null, or repeated where benchmarks are put together; ``item_key`` follows from both.
 
     Returns doc_id, item_id, containment (of the item's distinct shingles, those in the document),
-    row_key.
+    row_key, item_key.
     """
     items = stored(_item_shingles(benchmark, containment, shingle_words), "benchmark-shingles")
     hits = stored(_sifted(docs, items, shingle_words), "benchmark-hits")
-    candidates = hits.join(items.where("in_sketch"), "shingle").select("row_key", "item_id").distinct()
-    found = candidates.join(hits, "row_key").join(items, ["item_id", "shingle"])
+    candidates = hits.join(items.where("in_sketch"), "shingle").select("row_key", "item_key").distinct()
+    found = candidates.join(hits, "row_key").join(items, ["item_key", "shingle"])
     share = F.count_distinct("shingle") / F.first("shingles")
-    pairs = found.groupBy("row_key", "doc_id", "item_id").agg(share.alias("containment"))
-    return pairs.where(F.col("containment") >= containment).select("doc_id", "item_id", "containment", "row_key")
+    pairs = found.groupBy("row_key", "doc_id", "item_key", "item_id").agg(share.alias("containment"))
+    found = pairs.where(F.col("containment") >= containment)
+    return found.select("doc_id", "item_id", "containment", "row_key", "item_key")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8) -> DataFrame:
@@ -56,7 +58,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, containment: flo
 
 
 def _item_shingles(benchmark: DataFrame, containment: float, n: int) -> DataFrame:
-    """item_id, shingle, shingles (how many the item has), in_sketch, slot (in the sifting table)."""
+    """item_key, item_id, shingle, shingles (how many the item has), in_sketch, slot (in the sifting table)."""
 
     @F.arrow_udf("array<struct<shingle string, shingles int, in_sketch boolean, slot int>>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -75,8 +77,8 @@ def _item_shingles(benchmark: DataFrame, containment: float, n: int) -> DataFram
         ])
         return pa.array(out, pa.list_(kind))
 
-    once = benchmark.select("item_id", "text").dropDuplicates(["item_id"])
-    return once.select("item_id", F.inline(shingles("text")))
+    keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text")
+    return keyed.dropDuplicates(["item_key"]).select("item_key", "item_id", F.inline(shingles("text")))
 
 
 def _sifted(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:

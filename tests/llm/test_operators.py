@@ -121,6 +121,17 @@ def test_benchmark_items_are_found_inside_long_documents(spark, odd):
     assert contaminated(odd, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_equal_or_no_ids_are_all_found(spark):
+    items = [prose(90 + i, 40) for i in range(4)]
+    benchmark = spark.createDataFrame(list(zip((1, 1, None, None), items)), "item_id long, text string")
+    rows = [(i, f"{prose(95, 50)} {item} {prose(96, 50)}", "en", "a", "x") for i, item in enumerate(items)]
+    docs = spark.createDataFrame([*rows, (4, prose(97, 90), "en", "a", "x")], SCHEMA)
+    got = contaminated(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (2, None), (3, None)}
+    assert len(got) == len({r.item_key for r in got}) == 4
+    assert [r.doc_id for r in without_contaminated(docs, benchmark).collect()] == [4]
+
+
 def cut_plainly(texts: dict[int, str], n: int) -> dict[int, tuple]:
     seen, out = set(), {}
     for doc_id in sorted(texts):
