@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.byte_tagger import pool, train
+from pluvio.llm.familiarity import is_familiar, learn
 
 UNKNOWN = "und"
 SAMPLE_CHARS = 1024
@@ -28,8 +29,11 @@ def language(labelled: DataFrame, texts_per_language: int = 256) -> Column:
     ``bytes`` counts the bytes by the language they look like.  A null text or one without a letter
     has lang ``und`` and score 0, as has every text if nothing is labelled.
     """
+    return _read(_sample(labelled, texts_per_language))
+
+
+def _read(sample: list[tuple[str, str]]) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).alias("bytes"))
-    sample = _sample(labelled, texts_per_language)
     if not sample:
         return unknown
     languages = sorted({lang for lang, _ in sample})
@@ -50,10 +54,25 @@ def language(labelled: DataFrame, texts_per_language: int = 256) -> Column:
     return F.when(lettered, read).otherwise(unknown)
 
 
-def in_known_language(docs: DataFrame, labelled: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """``docs`` without texts that have no letter or look like no language that is labelled."""
-    judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), language(labelled).alias("language"))
-    return judged.where((F.col("language.lang") != UNKNOWN) & (F.col("language.score") >= min_score)).select("row.*")
+def in_known_language(docs: DataFrame, labelled: DataFrame, texts_per_language: int = 256) -> DataFrame:
+    """``docs`` without texts that have no letter or look like no language that is labelled.
+
+    A text must be about as usual for the language that it resembles most as labelled texts are that
+    were kept out when the language was learnt.
+    """
+    sample = _sample(labelled, texts_per_language)
+    texts: dict[str, list[bytes]] = {}
+    for lang, text in sample:
+        texts.setdefault(lang, []).append(text.encode("utf-8", "replace"))
+    learnt = {lang: learn(known) for lang, known in texts.items()}
+
+    @F.pandas_udf("boolean")
+    def familiar(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([lang in learnt and is_familiar(text, learnt[lang]) for text, lang in zip(texts, langs)], dtype=bool)
+
+    judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text", _read(sample)["lang"].alias("lang"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return judged.where((F.col("lang") != UNKNOWN) & familiar(text, "lang")).select("row.*")
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> list[tuple[str, str]]:

@@ -170,6 +170,22 @@ def test_languages_are_told_apart_on_unseen_texts(spark, odd):
     assert odd.withColumn("found", language(docs.limit(0))).where("found.lang = 'und'").count() == odd.count()
 
 
+@pytest.mark.parametrize("languages", [1, 2, 5])
+def test_texts_in_an_unlabelled_language_are_dropped(spark, languages):
+    rng = random.Random(6)
+    letters = ["aeioust", "krzwyn", "bdfglm", "chjpqv", "aknobi"][:languages]
+
+    def text(letters, n=40):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+    rows = [(i, text(letters[i % languages]), f"l{i % languages}", "a", "x") for i in range(40 * languages)]
+    labelled = spark.createDataFrame(rows, SCHEMA)
+    new = [(1000 + i, text(x, n), None, "a", "x") for i, x in enumerate(letters) for n in (1, 2, 40)]
+    new += [(2000 + i, text(x), None, "a", "x") for i, x in enumerate(("xéñßü", "жщыэю"))]
+    kept = in_known_language(spark.createDataFrame(new, SCHEMA), labelled).collect()
+    assert sorted(r.text for r in kept) == sorted(r[1] for r in new if r[0] < 2000)
+
+
 def test_tagger_gradients():
     weights = {k: v.astype(float) for k, v in byte_tagger.new_weights(3).items()}
     data, is_text, _ = byte_tagger.spans([b"made up text" * 9, b"abc", b""])
