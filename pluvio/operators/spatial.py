@@ -1,14 +1,12 @@
 """Spatial analyses over the station network.
 
 Neighbour searches never compare all pairs.  Each station is compared only with those in the
-adjacent cells, which widen until the station has its ``k`` nearest neighbours for certain.  Links within a radius use a grid whose cells are at least the radius
-wide, so a 3x3 block holds every partner.
+adjacent cells, which widen until the station has its ``k`` nearest neighbours for certain.  Links within a radius use cubes at least
+as wide as the radius, so the adjacent ones hold every partner.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.functions.geo import EARTH_RADIUS_KM, haversine_km
 from pluvio.operators.components import connected_components
 
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
-
 
 def _positions(stations: DataFrame) -> DataFrame:
     return (
@@ -27,10 +23,6 @@ def _positions(stations: DataFrame) -> DataFrame:
     )
 
 
-def _offsets(r: int) -> list[tuple[int, int]]:
-    return [(di, dj) for di in range(-r, r + 1) for dj in range(-r, r + 1)]
-
-
 def nearest_stations(stations: DataFrame, k: int = 3, first_cell_km: float = 4.0) -> DataFrame:
     """The ``k`` nearest other stations of every station (haversine), ties by id.
 
@@ -80,20 +72,15 @@ def nearest_stations(stations: DataFrame, k: int = 3, first_cell_km: float = 4.0
 
 def radius_links(stations: DataFrame, radius_km: float) -> DataFrame:
     """Unordered station pairs (both directions) no farther apart than ``radius_km``."""
-    pos = _positions(stations)
-    max_lat = pos.agg(F.max(F.abs("latitude"))).collect()[0][0] or 0.0
-    dlat = radius_km / KM_PER_DEGREE
-    dlon = dlat / max(math.cos(math.radians(min(89.9, max_lat + dlat))), 1e-6)
-    g = pos.withColumn("ci", F.floor(F.col("latitude") / dlat).cast("long")).withColumn(
-        "cj", F.floor(F.col("longitude") / dlon).cast("long")
-    )
-    offs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _offsets(1)])
-    a = g.withColumn("o", F.explode(offs)).select(
-        "id", "latitude", "longitude", (F.col("ci") + F.col("o.a")).alias("oi"), (F.col("cj") + F.col("o.b")).alias("oj")
-    )
-    b = g.select(F.col("id").alias("other_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
-                 F.col("ci").alias("oi"), F.col("cj").alias("oj"))
-    pairs = a.join(b, ["oi", "oj"]).where(F.col("id") != F.col("other_id"))
+    lat, lon, width = F.radians("latitude"), F.radians("longitude"), max(1.001 * radius_km, 0.001)
+    place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    cube = [F.floor(x * EARTH_RADIUS_KM / width).alias(c) for x, c in zip(place, ("cx", "cy", "cz"))]
+    pos = _positions(stations).select("id", "latitude", "longitude", *cube)
+    b = pos.withColumnsRenamed({"id": "other_id", "latitude": "lat2", "longitude": "lon2"})
+    a = pos
+    for axis in ("cx", "cy", "cz"):
+        a = a.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    pairs = a.join(b, ["cx", "cy", "cz"]).where(F.col("id") != F.col("other_id"))
     return pairs.where(
         haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2")) <= F.lit(radius_km)
     ).select("id", "other_id")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.operators.components import connected_components
-from pluvio.operators.spatial import nearest_stations
+from pluvio.operators.spatial import nearest_stations, radius_links
 from pluvio.plans.warehouse import ALERTS, QUARANTINE, Warehouse
 from pluvio.streaming.maintained import read_results, replace_buckets
 
@@ -55,6 +55,13 @@ def test_nearest_stations_match_all_pairs(spark, n):
         assert [got[k][i + 1] for i in range(len(wanted))] == pytest.approx(wanted, abs=1e-5)
 
 
+def test_links_within_a_radius_cross_the_180_degree_meridian(spark):
+    places = {"a": (0.0, 179.97), "b": (0.0, -179.97), "c": (0.0, -179.8), "d": (1.3, 103.8), "e": (1.35, 103.85)}
+    frame = spark.createDataFrame([(k, *p) for k, p in places.items()], "id string, latitude double, longitude double")
+    wanted = {(j, k) for j, p in places.items() for k, q in places.items() if j != k and haversine(p, q) <= 10}
+    assert {tuple(r) for r in radius_links(frame, 10.0).collect()} == wanted and ("a", "b") in wanted
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = spark.range(1, 200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     star = spark.range(1001, 1050).select(F.lit(1000).cast("long").alias("src"), F.col("id").alias("dst"))
