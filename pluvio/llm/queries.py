@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.decontaminate import contaminated
+from pluvio.llm.divergence import source_divergence
 from pluvio.llm.exact_dedup import exact_duplicates
 from pluvio.llm.language_id import held_out, language
 from pluvio.llm.mixing import mix_sources
@@ -15,7 +16,10 @@ from pluvio.llm.near_dedup import near_duplicates
 from pluvio.llm.pseudonyms import pseudonymise
 from pluvio.llm.quality import importance_sample
 from pluvio.llm.repeated_passages import without_repeated_passages
+from pluvio.llm.target_sample import sample_like
+from pluvio.llm.token_files import token_digests, write_token_files
 from pluvio.llm.url_rules import judge_urls
+from pluvio.session import scratch_folder
 
 #: Web addresses to take or leave, as (verdict, host and path prefix).
 URL_RULES = (
@@ -79,3 +83,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule that says so."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def token_file_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to sequence files, and say what those files hold.
+
+    ``tokenizer`` is a definition file; by default the byte-level one in the folder that
+    ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = scratch_folder(spark, "token-files")
+    return token_digests(write_token_files(_table(spark, folder, "documents"), files, tokenizer))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark's texts."""
+    return sample_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence(_table(spark, folder, "documents"))
