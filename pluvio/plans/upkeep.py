@@ -80,13 +80,22 @@ def update_station_history(
     which it was listed.
     """
     known = read_snapshot(spark, path, STATION_HISTORY)
+    # A stored row from before these pages was weighed against the pages of its date already,
+    # unless its station is new to the history.
+    first_date = batch.landed.agg(F.min("request_date")).first()[0]
+    listed_on = cal.local_date("extraction_timestamp")
+    seen = known.select("id", F.lit(True).alias("seen")).distinct()
+    stored = stored.withColumn("listed_on", listed_on).join(seen, "id", "left").where(
+        F.col("seen").isNull() | F.coalesce(F.col("listed_on") >= F.lit(first_date).cast("date"), F.lit(False))
+    )
     place = ["name", "latitude", "longitude"]
-    # On one date the history counts first, then the stored row, then the pages in arrival order.
+    # On one date a page counts before the history, which may stem from an earlier page of that
+    # date, and the history before the stored row.
     sources = [
-        known.select("id", F.col("valid_from").alias("listed_on"), F.struct(F.lit(0).alias("source"), *_nowhere(), *place).alias("s")),
+        known.select("id", F.col("valid_from").alias("listed_on"), F.struct(F.lit(1).alias("source"), *_nowhere(), *place).alias("s")),
         stored.select(
-            "id", cal.local_date("extraction_timestamp").alias("listed_on"),
-            F.struct(F.lit(1).alias("source"), *_nowhere(), *place).alias("s"),
+            "id", "listed_on",
+            F.struct(F.lit(0).alias("source"), *_nowhere(), *place).alias("s"),
         ),
         batch.accepted_stations().select(
             "id", F.col("request_date").alias("listed_on"),

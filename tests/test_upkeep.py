@@ -57,6 +57,19 @@ def test_station_versions_are_the_same_date_by_date(spark, tmp_folder):
     ]
 
 
+def test_a_page_outranks_the_stored_row_of_its_date_in_every_run(spark, tmp_folder):
+    stored = spark.createDataFrame([("K1", "Old", 1.0, 103.0, local(2024, 6, 2)), ("K2", "Old", 1.0, 103.0, local(2024, 6, 1))], STATIONS)
+    rows = [
+        r for d in (1, 2, 3) for r in
+        pages_rows([page([station("K1", "New"), station("K2", "New")], [])], request_date=day(d), start_id=d)
+    ]
+    pages = spark.createDataFrame(rows, PAGES)
+    for d in (1, 2, 3):
+        U.update_station_history(spark, tmp_folder, page_batch(pages, day(d), day(d)), stored)
+    history = read_snapshot(spark, tmp_folder, U.STATION_HISTORY).collect()
+    assert sorted(tuple(r)[:4] for r in history) == [("K1", day(1), None, "New"), ("K2", day(1), None, "New")]
+
+
 def test_decimals_are_rounded_before_the_sum_and_loaded_once(spark, tmp_folder):
     body = page([station("K1", "Alpha")], [reading(f"2024-06-01T00:{m:02}:00+08:00", ("K1", v)) for m, v in ((0, 0.4), (5, 0.45), (10, 0.25))])
     pages = spark.createDataFrame(pages_rows([body]), PAGES)
