@@ -121,14 +121,19 @@ def current_month_total(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) ->
 
 
 def month_to_date_totals(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
-    """Per station and local day with rows: the day total and the running month total.
+    """Per station and local day with rows: the day total and the running month total."""
+    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
+        F.sum(F.col("value").cast("long")).alias("day_total")
+    )
+    return running_month_totals(daily)
+
+
+def running_month_totals(daily: DataFrame) -> DataFrame:
+    """Day totals with the running total of their month.
 
     The running sum is a window over one station-month of daily totals (at most 31
     rows), so no partition of the window ever grows with the data.
     """
-    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
-        F.sum(F.col("value").cast("long")).alias("day_total")
-    )
     w = (
         Window.partitionBy("station_id", F.trunc("local_date", "MM"))
         .orderBy("local_date")

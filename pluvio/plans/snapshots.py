@@ -32,6 +32,11 @@ def _complete_runs(spark: SparkSession, path: str) -> dict[int, list[str]]:
     return {n: runs[n] for n in sorted(runs) if COMPLETE in runs[n]}
 
 
+def complete_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of all folders ``<name>=<n>`` under ``path`` that Spark marked as complete, ascending."""
+    return sorted(int(p.getParent().getName().partition("=")[2]) for p in _entries(spark, path, f"{name}=*/{COMPLETE}"))
+
+
 def write_run(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Store ``rows`` as the newest run of the table at ``path``."""
     taken = [_run_number(p) for p in _entries(rows.sparkSession, path, "run=*")]

@@ -1,35 +1,32 @@
-"""Maintained tables fed by streams of readings, hourly rows or landed pages."""
+"""Maintained tables fed by streams of readings, hourly rows or landed pages.
+
+Every batch is reduced on its own, to sums or to spans of readings, and stored in a folder of that
+batch.  The parts of a table are merged when it is read, so late rows need no watermark and no
+batch keeps anything in executor memory.  A batch that is run again after a stop replaces its own
+folder only: no rows of other batches are ever rewritten or deleted.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.operators import sequences as SEQ
 from pluvio.operators.alerts import first_exceedance_from_daily
-from pluvio.plans.snapshots import read_snapshot, write_run
-
-STATION_BUCKETS = 64
-
-# A station as first listed, with the position of that listing in arrival order.
-STATION_LISTING = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("request_date", T.DateType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("station_pos", T.IntegerType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("extraction_timestamp", T.TimestampType()),
-    ]
-)
+from pluvio.operators.rollups import running_month_totals
+from pluvio.plans import ingest as I
+from pluvio.plans.snapshots import complete_folders
+from pluvio.plans.warehouse import Warehouse
+from pluvio.sources.pages import UNIT
+from pluvio.sources.tables import PAGES, READINGS, STATIONS
+
+SPANS = "station_id string, span_start timestamp, span_end timestamp, n_readings long, total_value long, peak_value int"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -42,248 +39,218 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def follow(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Hand all that has arrived to ``sink`` in batches, from where ``checkpoint`` left off."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+@dataclass
+class BatchParts:
+    """A table in parts, one per batch of a stream.
 
+    ``merge`` makes one set of rows of any number of parts, and can be applied to its own results.
+    After every ``merge_every`` batches the parts so far are stored merged, so a read opens a
+    limited number of folders.  The parts below a merged folder may then be removed by whoever
+    looks after the storage.  A table belongs to one checkpoint.
+    """
 
-def replace_buckets(result: DataFrame, path: str, buckets: list[int]) -> None:
-    """Replace the results of ``buckets``, also of those for which nothing is left.
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    merge_every: int = 50
 
-    Each bucket gets a row without a station, which ``read_results`` leaves out; without it,
-    an overwrite would keep the old rows of a bucket that has no new ones.
-    """
-    marks = result.sparkSession.createDataFrame([(b,) for b in buckets], T.StructType([result.schema["station_bucket"]]))
-    overwrite_partitions(result.unionByName(marks, allowMissingColumns=True), path, "station_bucket")
+    def add(self, part: DataFrame, batch_id: int) -> None:
+        merged = complete_folders(self.spark, self.path, "merged")
+        if merged and merged[-1] >= batch_id:
+            return  # stored before the stop
+        part.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        if batch_id - (merged[-1] if merged else -1) >= self.merge_every:
+            self.read().write.mode("overwrite").parquet(f"{self.path}/merged={batch_id}")
 
+    def read(self) -> DataFrame:
+        """The merged rows of all batches so far."""
+        merged = complete_folders(self.spark, self.path, "merged")[-1:]
+        parts = [n for n in complete_folders(self.spark, self.path, "batch") if not merged or n > merged[0]]
+        folders = [f"{self.path}/merged={n}" for n in merged] + [f"{self.path}/batch={n}" for n in parts]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*folders))
 
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where("station_id is not null").drop("station_bucket")
+    def fill(self, stream: DataFrame, checkpoint: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add what has arrived, reduced batch by batch, and return the merged rows."""
+        follow(stream, checkpoint, lambda rows, batch_id: self.add(reduce(rows), batch_id))
+        return self.read()
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: list[str], part: str) -> None:
-    """Replace rows of ``key`` in the partitions the batch touches; other rows stay.
+def hourly_totals(readings: DataFrame, path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Hourly totals per station, kept up to date from a stream of readings."""
 
-    The touched partitions are read, the batch's keys removed, the batch added, and the
-    partitions rewritten in one dynamic-overwrite job.  Rerunning a batch gives the same
-    table.
-    """
-    spark = batch.sparkSession
-    batch = batch.checkpoint()
-    parts = [r[0] for r in batch.select(part).distinct().collect()]
-    if not parts:
-        return
-    old = read_table(spark, path, batch.schema).where(F.col(part).isin(parts))
-    merged = old.join(batch.select(*key), key, "left_anti").unionByName(batch).checkpoint()
-    overwrite_partitions(merged, path, part)
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("station_id", "timestamp_hour").agg(F.sum("value").alias("value"), F.sum("n_readings").alias("n_readings"))
 
+    def reduce(rows: DataFrame) -> DataFrame:
+        hour = cal.hour_start("timestamp").alias("timestamp_hour")
+        return merge(rows.select("station_id", hour, F.col("value").cast("long").alias("value"), F.lit(1).alias("n_readings")))
 
-def station_bucket(col: str = "station_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATION_BUCKETS)).cast("int")
+    schema = "station_id string, timestamp_hour timestamp, value long, n_readings long"
+    return BatchParts(readings.sparkSession, path, schema, merge).fill(readings, checkpoint, reduce)
 
 
-# ---------------------------------------------------------------------------
-# Aggregates kept in Spark state
-# ---------------------------------------------------------------------------
+def daily_totals(readings: DataFrame, path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Totals, counts and peaks per station and local day, kept up to date from a stream of readings."""
 
-def hourly_totals(readings: DataFrame, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:
-    """Keep hourly totals per station up to date from a stream of readings."""
-    agg = readings.groupBy("station_id", cal.hour_start("timestamp").alias("timestamp_hour")).agg(
-        F.sum(F.col("value").cast("long")).alias("value"), F.count(F.lit(1)).alias("n_readings")
-    )
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("station_id", "local_date").agg(
+            F.sum("total_value").alias("total_value"), F.sum("n_readings").alias("n_readings"), F.max("max_value").alias("max_value")
+        )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("local_date", cal.local_date("timestamp_hour")), out_path,
-                      ["station_id", "timestamp_hour"], "local_date")
+    def reduce(rows: DataFrame) -> DataFrame:
+        total = F.col("value").cast("long").alias("total_value")
+        date = cal.local_date("timestamp").alias("local_date")
+        return merge(rows.select("station_id", date, total, F.lit(1).alias("n_readings"), F.col("value").alias("max_value")))
 
-    q = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+    schema = "station_id string, local_date date, total_value long, n_readings long, max_value int"
+    return BatchParts(readings.sparkSession, path, schema, merge).fill(readings, checkpoint, reduce)
 
 
-def daily_totals(readings: DataFrame, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:
-    """Keep per-station local-day totals up to date from a stream of readings."""
-    agg = readings.groupBy("station_id", cal.local_date("timestamp").alias("local_date")).agg(
-        F.sum(F.col("value").cast("long")).alias("total_value"),
-        F.count(F.lit(1)).alias("n_readings"),
-        F.max("value").alias("max_value"),
-    )
+def _spans(readings: DataFrame, path: str, checkpoint: str, gap_minutes: int) -> DataFrame:
+    """Spans of readings without an interval longer than the gap; a late reading can join two."""
+    table = BatchParts(readings.sparkSession, path, SPANS, lambda parts: SEQ.merge_spans(parts, gap_minutes))
+    return table.fill(readings, checkpoint, lambda rows: SEQ.reading_spans(rows, gap_minutes))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, out_path, ["station_id", "local_date"], "local_date")
 
-    q = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+def rain_events(readings: DataFrame, path: str, checkpoint: str, gap_minutes: int = 30) -> DataFrame:
+    """Rain events per station; a late reading can merge or extend events."""
+    return SEQ.spans_as_events(_spans(readings.where(F.col("value") > 0), path, checkpoint, gap_minutes))
 
 
-# ---------------------------------------------------------------------------
-# Sequence results, kept as spans of readings
-# ---------------------------------------------------------------------------
+def reporting_outages(readings: DataFrame, path: str, checkpoint: str, threshold_minutes: int = 60) -> DataFrame:
+    """Silent periods per station; a late reading splits or removes a gap."""
+    return SEQ.gaps_between_spans(_spans(readings, path, checkpoint, threshold_minutes))
 
-def _maintained_spans(stream: DataFrame, stage_path: str, out_path: str, checkpoint: str, gap_minutes: int, finish) -> None:
-    """Reduce each batch to spans of readings, then merge those of the touched station buckets.
 
-    Only the spans are kept, never the readings.  They are staged by (station bucket, batch id),
-    so a replayed batch overwrites its own files and counts once.  ``finish`` turns merged spans
-    into result rows.
-    """
+def day_sums(hourly: DataFrame, path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Day totals per station, kept up to date from a stream of hourly rows."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spans = SEQ.reading_spans(batch, gap_minutes).withColumn("station_bucket", station_bucket())
-        spans = spans.withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        buckets = [r[0] for r in spans.select("station_bucket").distinct().collect()]
-        if not buckets:
-            return
-        spans.repartition("station_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "station_bucket", "batch_id"
-        ).parquet(stage_path)
-        staged = batch.sparkSession.read.parquet(stage_path).where(F.col("station_bucket").isin(buckets))
-        result = finish(SEQ.merge_spans(staged, gap_minutes)).withColumn("station_bucket", station_bucket())
-        replace_buckets(result, out_path, buckets)
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("station_id", "local_date").agg(F.sum("day_total").alias("day_total"))
 
-    q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+    def reduce(rows: DataFrame) -> DataFrame:
+        date = cal.local_date("timestamp_hour").alias("local_date")
+        return merge(rows.select("station_id", date, F.col("value").cast("long").alias("day_total")))
 
+    schema = "station_id string, local_date date, day_total long"
+    return BatchParts(hourly.sparkSession, path, schema, merge).fill(hourly, checkpoint, reduce)
 
-def rain_events(readings: DataFrame, stage_path: str, out_path: str, checkpoint: str, gap_minutes: int = 30) -> None:
-    """Keep rain events per station; a late reading can merge or extend events."""
-    _maintained_spans(readings.where(F.col("value") > 0), stage_path, out_path, checkpoint, gap_minutes, SEQ.spans_as_events)
 
+def first_exceedance(hourly: DataFrame, path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """The first exceedance day of each station-month; a late row can change later years' averages."""
+    return first_exceedance_from_daily(day_sums(hourly, path, checkpoint, cal))
 
-def reporting_outages(readings: DataFrame, stage_path: str, out_path: str, checkpoint: str, threshold_minutes: int = 60) -> None:
-    """Keep silent periods per station; a late reading splits or removes a gap."""
-    _maintained_spans(readings, stage_path, out_path, checkpoint, threshold_minutes, SEQ.gaps_between_spans)
 
+def month_to_date(hourly: DataFrame, path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Running month totals per station and day; a late row changes the later days of its month."""
+    return running_month_totals(day_sums(hourly, path, checkpoint, cal))
 
-def first_exceedance(hourly: DataFrame, daily_path: str, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:
-    """Keep the first exceedance day of each station-month from a stream of hourly rows.
 
-    Daily sums live in Spark state; each batch upserts them, then recomputes the touched
-    station buckets from the daily table (a late row can change later years' baselines).
-    """
-    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
-        F.sum(F.col("value").cast("long")).alias("day_total")
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = batch.withColumn("station_bucket", station_bucket()).checkpoint()
-        buckets = [r[0] for r in b.select("station_bucket").distinct().collect()]
-        if not buckets:
-            return
-        upsert_by_key(b, daily_path, ["station_id", "local_date"], "station_bucket")
-        d = spark.read.parquet(daily_path).where(F.col("station_bucket").isin(buckets))
-        result = first_exceedance_from_daily(d).withColumn("station_bucket", station_bucket()).checkpoint()
-        replace_buckets(result, out_path, buckets)
+# ---------------------------------------------------------------------------
+# Landed pages
+# ---------------------------------------------------------------------------
 
-    q = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+UNIT_STATES = "region string, request_date date, reasons array<string>, loaded_in long, loaded_at timestamp, batch_id long"
 
 
-def month_to_date(hourly: DataFrame, daily_path: str, out_path: str, checkpoint: str, cal: LocalCalendar = LOCAL) -> None:
-    """Keep running month totals per station from a stream of hourly rows.
+class PageLoads:
+    """Readings and stations of a stream of landed pages, loaded unit by unit.
 
-    Daily sums live in Spark state.  A late row changes the later days of its month, so each
-    batch recomputes the months it touches from the stored days, and no others.
+    A batch judges every unit it brings a page of, over all pages of that unit so far.  A unit that
+    is complete and sound is loaded; one that a later page breaks is taken back.  Rows are kept with
+    their unit, and the first in arrival order is chosen among all loaded units when the table is
+    read.  Rows that ``wh`` has stored never change.
     """
-    daily = hourly.groupBy("station_id", cal.local_date("timestamp_hour").alias("local_date")).agg(
-        F.sum(F.col("value").cast("long")).alias("day_total")
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("month_start", F.trunc("local_date", "MM")).checkpoint()
-        months = [r[0] for r in changed.select("month_start").distinct().collect()]
-        if not months:
+
+    def __init__(self, wh: Warehouse, root: str):
+        self.wh, self.root = wh, root
+
+    def _store(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id}")
+
+    def _read(self, table: str, schema: str | T.StructType, before: int | None = None) -> DataFrame:
+        batches = complete_folders(self.wh.spark, f"{self.root}/{table}", "batch")
+        folders = [f"{self.root}/{table}/batch={n}" for n in batches if before is None or n < before]
+        if not folders:
+            return self.wh.spark.createDataFrame([], schema)
+        return self.wh.spark.read.schema(schema).parquet(*folders)
+
+    def _units(self, before: int | None = None) -> DataFrame:
+        """How each unit stands, by the newest batch that judged it."""
+        states = self._read("units", UNIT_STATES, before)
+        newest = states.groupBy(*UNIT).agg(F.max_by(F.struct("reasons", "loaded_in", "loaded_at"), "batch_id").alias("s"))
+        return newest.select(*UNIT, "s.*")
+
+    def add(self, pages: DataFrame, batch_id: int, now: dt.datetime) -> None:
+        """Store a batch of pages and judge its units."""
+        self._store(pages, "pages", batch_id)
+        dates = [r[0] for r in pages.select("request_date").distinct().collect()]
+        if not dates:
             return
-        upsert_by_key(changed, daily_path, ["station_id", "local_date"], "month_start")
-        days = changed.sparkSession.read.parquet(daily_path).where(F.col("month_start").isin(months))
-        running = (
-            Window.partitionBy("station_id", "month_start")
-            .orderBy("local_date")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        landed = self._read("pages", PAGES).where(F.col("request_date").isin(dates))
+        batch = I.page_batch(landed.join(pages.select(*UNIT).distinct(), UNIT, "left_semi"), cal=self.wh.cal)
+        before = self._units(batch_id).select(*UNIT, "loaded_in", "loaded_at")
+        judged = batch.chains.select(*UNIT).join(batch.rejected.select(*UNIT, "reasons"), UNIT, "left").join(before, UNIT, "left")
+        sound = F.col("reasons").isNull()
+        units = judged.select(
+            *UNIT, "reasons",
+            F.when(sound, F.coalesce("loaded_in", F.lit(batch_id).cast("long"))).alias("loaded_in"),
+            F.when(sound, F.coalesce("loaded_at", F.lit(now).cast("timestamp"))).alias("loaded_at"),
+        ).checkpoint()
+        new = units.where(F.col("loaded_in") == batch_id).select(*UNIT)
+        self._store(batch.conformed.join(new, UNIT, "left_semi"), "readings", batch_id)
+        self._store(batch.flat_stations.join(new, UNIT, "left_semi"), "stations", batch_id)
+        self._store(units, "units", batch_id)
+
+    def _loaded(self, table: str, schema: str) -> DataFrame:
+        units = self._units().select(*UNIT, F.col("loaded_in").alias("batch_id"))
+        return self._read(table, schema).join(units, [*UNIT, "batch_id"], "left_semi")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._units().select(*UNIT, F.col("loaded_at").alias("extraction_timestamp")), UNIT)
+
+    def readings(self) -> DataFrame:
+        """The readings that the stream adds to the stored ones."""
+        schema = (
+            "region string, request_date date, page_no int, reading_pos int, entry_pos int, station_id string,"
+            " value int, timestamp timestamp, local_date date, batch_id long"
+        )
+        firsts = I.first_readings(self._loaded("readings", schema))
+        stored = I.prune_stored_readings(self.wh.all_readings(), firsts).select("station_id", "timestamp")
+        new = firsts.join(stored, ["station_id", "timestamp"], "left_anti")
+        return self._stamped(new).select(*READINGS.fieldNames())
+
+    def stations(self) -> DataFrame:
+        """The stations that the stream adds to the stored ones."""
+        schema = (
+            "region string, request_date date, page_no int, station_pos int, id string, name string,"
+            " latitude double, longitude double, batch_id long"
         )
-        overwrite_partitions(days.withColumn("mtd_total", F.sum("day_total").over(running)), out_path, "month_start")
+        firsts = I.first_stations(self._loaded("stations", schema))
+        return self._stamped(firsts.join(self.wh.stations().select("id"), "id", "left_anti")).select(*STATIONS.fieldNames())
 
-    q = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+    def quarantine(self) -> DataFrame:
+        """The units that are refused as they stand, with all reasons."""
+        return self._units().where("reasons is not null").select(*UNIT, "reasons")
 
 
-# ---------------------------------------------------------------------------
-# Landed pages
-# ---------------------------------------------------------------------------
-
-def ingest_pages(pages: DataFrame, wh, root: str, checkpoint: str, clock=None) -> None:
-    """Load landed units as soon as their chain is complete and valid.
-
-    Pages are staged per batch; each batch re-evaluates the units it touched over all
-    their staged rows, loads the newly loadable ones, and merges their readings with
-    earlier stream loads keeping the first in arrival order; so are their stations, since a
-    later batch can bring an earlier date.  Stored seed rows never change.  Refused units are
-    written to the quarantine table.
-    """
-    from pluvio.plans import ingest as I
-    from pluvio.sources.pages import UNIT
-
-    stage = os.path.join(root, "pages_stage")
-    loaded_path = os.path.join(root, "loaded_units")
-    stations_path = os.path.join(root, "stream_stations")
-    order_cols = I.READING_ORDER
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
-        b = batch.withColumn("batch_id", F.lit(batch_id))
-        b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_date", "batch_id").parquet(stage)
-        # Every unit of a touched request date is re-evaluated, so the quarantine folder of
-        # that date is rewritten whole.
-        touched = [r[0] for r in batch.select("request_date").distinct().collect()]
-        if not touched:
-            return
-        staged = spark.read.parquet(stage).drop("batch_id").where(F.col("request_date").isin(touched))
-        pb = I.page_batch(staged, cal=wh.cal)
-        loaded = read_table(spark, loaded_path, T.StructType([T.StructField("region", T.StringType()), T.StructField("request_date", T.DateType()), T.StructField("batch_id", T.LongType())]))
-        complete = pb.chains.where(F.col("status") == "complete").select(*UNIT)
-        loadable = complete.join(pb.rejected.select(*UNIT), UNIT, "left_anti").join(loaded.select(*UNIT), UNIT, "left_anti").checkpoint()
-        wh.overwrite_quarantine(pb.rejected, touched)
-        if loadable.isEmpty():
-            return
-        cands = pb.conformed.join(loadable, UNIT, "left_semi")
-        firsts = I.first_readings(cands).withColumn("extraction_timestamp", F.lit(now).cast("timestamp"))
-        seed_keys = I.prune_stored_readings(wh.all_readings(), firsts).select("station_id", "timestamp")
-        fresh = firsts.join(seed_keys, ["station_id", "timestamp"], "left_anti").checkpoint()
-        dates = [r[0] for r in fresh.select("local_date").distinct().collect()]
-        prior = read_table(spark, os.path.join(root, "stream_readings"), fresh.schema).where(F.col("local_date").isin(dates))
-        both = prior.unionByName(fresh)
-        best = both.groupBy("station_id", "timestamp").agg(F.min(F.struct(*order_cols, "value", "extraction_timestamp", "local_date")).alias("f"))
-        merged = best.select("station_id", "timestamp", *[F.col(f"f.{c}").alias(c) for c in order_cols + ["value", "extraction_timestamp", "local_date"]]).checkpoint()
-        overwrite_partitions(merged, os.path.join(root, "stream_readings"), "local_date")
-        listed = I.first_stations(pb.accepted_stations().join(loadable, UNIT, "left_semi"))
-        unknown = listed.join(wh.stations().select("id"), "id", "left_anti").withColumn(
-            "extraction_timestamp", F.lit(now).cast("timestamp")
-        )
-        both = read_snapshot(spark, stations_path, STATION_LISTING).unionByName(unknown)
-        fields = STATION_LISTING.fieldNames()[1:]
-        first = both.groupBy("id").agg(F.min(F.struct(*fields)).alias("f"))
-        write_run(first.select("id", *[F.col(f"f.{c}").alias(c) for c in fields]), stations_path)
-        loadable.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(loaded_path)
-
-    q = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(availableNow=True).start()
-    q.awaitTermination()
+def ingest_pages(pages: DataFrame, wh: Warehouse, root: str, checkpoint: str, clock: Callable[[int], dt.datetime] | None = None) -> PageLoads:
+    """Load landed units from a stream of pages; ``clock`` gives the load time of a batch."""
+    loads = PageLoads(wh, root)
+    follow(pages, checkpoint, lambda rows, n: loads.add(rows, n, clock(n) if clock else dt.datetime.now(dt.timezone.utc)))
+    return loads

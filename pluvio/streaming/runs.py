@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over a folder of stored tables.
 
 Each function streams one relation of the folder (``availableNow``: every file present,
-in batches), keeps its checkpoint and output under the shared checkpoint folder, and
-returns the maintained table as read back.
+in batches), keeps its checkpoint and parts under the shared checkpoint folder, and
+returns the maintained table.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pluvio.plans.warehouse import Warehouse
 from pluvio.session import scratch_folder
@@ -19,69 +18,48 @@ from pluvio.streaming import maintained as M
 
 
 def _paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """Folders for the parts of a table and for the stream's checkpoint."""
     root = scratch_folder(spark, purpose)
-    return root, os.path.join(root, "_checkpoint")
+    return f"{root}/parts", f"{root}/checkpoint"
 
 
-def _stream(spark, tables_dir, name, schema, max_files=None):
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table of the folder as a stream, whether it is one file or a directory of part files."""
     path = os.path.join(tables_dir, f"{name}.parquet")
     if M.is_directory(spark, path):
-        return M.file_stream(spark, path, schema, glob="*.parquet", max_files=max_files)
-    return M.file_stream(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+        return M.file_stream(spark, path, schema, glob="*.parquet")
+    return M.file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
 
 
 def stream_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, ck = _paths(spark, "stream-hourly")
-    out = os.path.join(root, "hourly_totals")
-    M.hourly_totals(_stream(spark, tables_dir, "gauge_readings", READINGS), out, ck)
-    return spark.read.parquet(out).select("station_id", "timestamp_hour", "value", "n_readings")
+    return M.hourly_totals(_stream(spark, tables_dir, "gauge_readings", READINGS), *_paths(spark, "stream-hourly"))
 
 
 def stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, ck = _paths(spark, "stream-daily")
-    out = os.path.join(root, "daily_totals")
-    M.daily_totals(_stream(spark, tables_dir, "gauge_readings", READINGS), out, ck)
-    return spark.read.parquet(out).select("station_id", "local_date", "total_value", "n_readings", "max_value")
+    return M.daily_totals(_stream(spark, tables_dir, "gauge_readings", READINGS), *_paths(spark, "stream-daily"))
 
 
 def stream_rain_events(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    root, ck = _paths(spark, "stream-events")
-    out = os.path.join(root, "rain_events")
-    M.rain_events(_stream(spark, tables_dir, "gauge_readings", READINGS), os.path.join(root, "stage"), out, ck, gap_minutes)
-    return M.read_results(spark, out)
+    return M.rain_events(_stream(spark, tables_dir, "gauge_readings", READINGS), *_paths(spark, "stream-events"), gap_minutes)
 
 
 def stream_reporting_outages(spark: SparkSession, tables_dir: str, threshold_minutes: int = 60) -> DataFrame:
-    root, ck = _paths(spark, "stream-outages")
-    out = os.path.join(root, "outages")
-    M.reporting_outages(_stream(spark, tables_dir, "gauge_readings", READINGS), os.path.join(root, "stage"), out, ck, threshold_minutes)
-    return M.read_results(spark, out)
+    readings = _stream(spark, tables_dir, "gauge_readings", READINGS)
+    return M.reporting_outages(readings, *_paths(spark, "stream-outages"), threshold_minutes)
 
 
 def stream_first_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, ck = _paths(spark, "stream-exceedance")
-    out = os.path.join(root, "first_exceedance")
-    M.first_exceedance(_stream(spark, tables_dir, "gauge_hourly", HOURLY), os.path.join(root, "daily"), out, ck)
-    return M.read_results(spark, out)
+    return M.first_exceedance(_stream(spark, tables_dir, "gauge_hourly", HOURLY), *_paths(spark, "stream-exceedance"))
 
 
 def stream_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running month totals per station and day after streaming every hourly row."""
-    root, ck = _paths(spark, "stream-month")
-    out = os.path.join(root, "month_to_date")
-    M.month_to_date(_stream(spark, tables_dir, "gauge_hourly", HOURLY), os.path.join(root, "daily"), out, ck)
-    return spark.read.parquet(out).select("station_id", "local_date", "day_total", "mtd_total")
+    return M.month_to_date(_stream(spark, tables_dir, "gauge_hourly", HOURLY), *_paths(spark, "stream-month"))
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings after streaming every landed page through the unit loader."""
-    root, ck = _paths(spark, "stream-pages")
     folder = TableFolder(spark, tables_dir)
-    wh = Warehouse(spark, os.path.join(root, "warehouse"), seed=folder)
-    M.ingest_pages(_stream(spark, tables_dir, "gauge_pages", PAGES), wh, root, ck)
-    stream_rows = spark.read.parquet(os.path.join(root, "stream_readings")) if M._exists(spark, os.path.join(root, "stream_readings")) else None
-    base = folder.readings()
-    if stream_rows is None:
-        return base
-    return base.unionByName(stream_rows.select(*READINGS.fieldNames()))
+    wh = Warehouse(spark, scratch_folder(spark, "stream-warehouse"), seed=folder)
+    loads = M.ingest_pages(_stream(spark, tables_dir, "gauge_pages", PAGES), wh, *_paths(spark, "stream-pages"))
+    return folder.readings().unionByName(loads.readings())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pluvio.operators.components import connected_components
 from pluvio.operators.spatial import nearest_stations, radius_links
 from pluvio.plans.warehouse import ALERTS, QUARANTINE, Warehouse
-from pluvio.streaming.maintained import read_results, replace_buckets
 
 DAY = dt.date(2024, 6, 1)
 
@@ -27,13 +26,6 @@ def test_a_rewritten_date_without_rows_ends_up_empty(spark, tmp_folder):
     assert wh.alerts().count() == 0
 
 
-def test_a_stream_bucket_without_results_ends_up_empty(spark, tmp_folder):
-    rows = spark.createDataFrame([("a", 5, 1), ("b", 6, 2)], "station_id string, gap int, station_bucket int")
-    replace_buckets(rows, f"{tmp_folder}/gaps", [1, 2])
-    replace_buckets(rows.limit(0), f"{tmp_folder}/gaps", [1])
-    assert [tuple(r) for r in read_results(spark, f"{tmp_folder}/gaps").collect()] == [("b", 6)]
-
-
 def haversine(a, b):
     (p, q), (r, s) = ([math.radians(x) for x in v] for v in (a, b))
     h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2

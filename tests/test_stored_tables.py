@@ -121,8 +121,7 @@ def test_a_stream_keeps_the_first_listing_whatever_the_batch_order(spark, tmp_fo
     pages = spark.createDataFrame(_pages(), PAGES)
     for day in reversed(DAYS):
         pages.where(F.col("request_date") == day).coalesce(1).write.mode("append").parquet(feed)
-        M.ingest_pages(M.file_stream(spark, feed, PAGES, glob="*.parquet"), wh, root, f"{root}/checkpoint")
-    stations = read_snapshot(spark, f"{root}/stream_stations", M.STATION_LISTING)
-    assert {r.id: r.name for r in stations.collect()} == {"K1": "Alpha as of 2024-06-01", "N0": "New 0", "N1": "New 1"}
-    assert spark.read.parquet(f"{root}/stream_readings").count() == 12
-    assert [r.region for r in wh.quarantine().collect()] == ["R2"]
+        loads = M.ingest_pages(M.file_stream(spark, feed, PAGES, glob="*.parquet"), wh, root, f"{root}/checkpoint")
+    assert {r.id: r.name for r in loads.stations().collect()} == {"K1": "Alpha as of 2024-06-01", "N0": "New 0", "N1": "New 1"}
+    assert loads.readings().count() == 12
+    assert [r.region for r in loads.quarantine().collect()] == ["R2"]
