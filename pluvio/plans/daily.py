@@ -71,6 +71,8 @@ def _parse_or_none(text):
 def process_requests(wh: Warehouse, requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Run stored ingest requests in submission order and report each outcome.
 
+    What each run read, refused and added is stored as one row of ``run_totals``.
+
     The request queue is a small control table; it is read to the driver to run its
     entries one after another, each entry being distributed Spark work.
     """
@@ -87,10 +89,12 @@ def process_requests(wh: Warehouse, requests: DataFrame, pages: DataFrame) -> Da
             report.append((req["request_id"], req["kind"], "empty", 0, None, None))
             continue
         clock = req["requested_at"]
+        wh.take_figures()
         if req["kind"] == "daily":
             daily_increment(wh, pages, start, clock)
         else:
             backfill(wh, pages, start, end, clock)
+        wh.append_run_totals(req["request_id"], wh.take_figures())
         report.append((req["request_id"], req["kind"], "done", (end - start).days + 1, start, end))
     schema = "request_id bigint, kind string, status string, n_dates int, first_date date, last_date date"
     return spark.createDataFrame(report, schema)

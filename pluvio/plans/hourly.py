@@ -35,6 +35,7 @@ def merged_hourly(fresh: DataFrame, stored: DataFrame, now: dt.datetime, cal: Lo
         "timestamp_hour",
         F.coalesce(F.col("updated_at"), F.lit(now).cast("timestamp")).alias("updated_at"),
         cal.local_date("timestamp_hour").alias("local_date"),
+        F.col("updated_at").isNull().alias("is_new"),
     )
 
 

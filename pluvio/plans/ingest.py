@@ -10,6 +10,7 @@ candidates fall in.  Units refused by validation contribute nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ class PageBatch:
 
 def page_batch(
     pages: DataFrame, start=None, end=None, cal: LocalCalendar = LOCAL, materialize: bool = True, id_length: int = 4,
-    latest: bool = False,
+    latest: bool = False, counted: Callable[..., DataFrame] | None = None,
 ) -> PageBatch:
     """Parse and validate the landed pages of request dates ``[start, end]``.
 
@@ -55,6 +56,7 @@ def page_batch(
 
     With ``materialize`` the parsed pages are checkpointed to the shared checkpoint
     folder, so the JSON is decoded once and later stages do not depend on the lineage.
+    ``counted`` attaches figures to rows, to be gathered while these are stored.
     """
     landed = pages
     if start is not None:
@@ -62,7 +64,7 @@ def page_batch(
         landed = pages.where(F.col("request_date").between(F.lit(s), F.lit(e)))
     parsed = P.parse_bodies(P.effective_pages(landed, latest)).drop("body")
     if materialize:
-        parsed = parsed.checkpoint(eager=True)
+        parsed = (counted(parsed, **P.page_totals()) if counted else parsed).checkpoint(eager=True)
     flat_r = P.flatten_readings(parsed)
     flat_s = P.flatten_stations(parsed)
     chains = V.page_chains(landed, parsed)
@@ -73,7 +75,7 @@ def page_batch(
         # Validation is decided once: the refused units (one row per unit) are stored so
         # later stages do not re-validate; conformed rows are a cheap unnest of the
         # checkpointed pages.
-        rejected = rejected.checkpoint(eager=True)
+        rejected = (counted(rejected, n_rejected=F.count(F.lit(1))) if counted else rejected).checkpoint(eager=True)
     return PageBatch(landed, parsed, flat_r, flat_s, conformed, chains, violations, rejected)
 
 
@@ -141,7 +143,7 @@ def ingest_range(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime)
     All units are validated before anything is written; refused units go to the
     quarantine table.
     """
-    batch = page_batch(pages, start, end, wh.cal)
+    batch = page_batch(pages, start, end, wh.cal, counted=wh.counted)
     first, last = parse_date(start), parse_date(end)
     wh.overwrite_quarantine(batch.rejected, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
     wh.append_readings(new_readings(batch, wh.all_readings(), now))

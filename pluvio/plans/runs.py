@@ -21,9 +21,11 @@ from pluvio.plans import daily as D
 from pluvio.plans import hourly as H
 from pluvio.plans import ingest as I
 from pluvio.plans import upkeep as U
+from pluvio.plans.fetch import fetch_feed, fetched_pages
 from pluvio.plans.snapshots import read_snapshot, write_run
 from pluvio.plans.warehouse import Warehouse
 from pluvio.session import scratch_folder
+from pluvio.sources.paged import publish_pages
 from pluvio.sources.tables import READINGS, HOURLY, STATIONS, TableFolder
 
 READING_COLS = READINGS.fieldNames()
@@ -189,14 +191,31 @@ def daily_alert_replay(spark: SparkSession, tables_dir: str, start=DEFAULT_START
     return D.daily_alert_replay(wh, folder.pages(), start, end)
 
 
-def process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each stored ingest request, run in submission order."""
+def _run_requests(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame]:
     wh, folder = open_warehouse(spark, tables_dir, "requests")
     reqs = folder.requests()
     first_daily = reqs.where(F.col("kind") == "daily").orderBy("requested_at", "request_id").select("start_date").first()
     if first_daily is not None and D._parse_or_none(first_daily[0]) is not None:
         D.snapshot_in_force(wh, D._parse_or_none(first_daily[0]))
-    return D.process_requests(wh, reqs, folder.pages())
+    return wh, D.process_requests(wh, reqs, folder.pages())
+
+
+def process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of each stored ingest request, run in submission order."""
+    return _run_requests(spark, tables_dir)[1]
+
+
+def ingest_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each run of the stored ingest requests read, refused and added."""
+    return _run_requests(spark, tables_dir)[0].run_totals()
+
+
+def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages of every unit that can be followed from token to token, on a feed that serves the landed ones."""
+    root = scratch_folder(spark, "paged-feed")
+    publish_pages(TableFolder(spark, tables_dir).pages(), f"{root}/feed")
+    fetch_feed(spark, f"{root}/feed", f"{root}/fetched")
+    return fetched_pages(spark, f"{root}/fetched")
 
 
 def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:

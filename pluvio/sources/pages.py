@@ -119,25 +119,34 @@ def parse_bodies(effective: DataFrame) -> DataFrame:
     return df.withColumn("doc", F.when(F.col("parsed"), F.struct(data.alias("data")))).drop("_frame")
 
 
-def page_profile(parsed: DataFrame) -> DataFrame:
-    """Counts, token and reading time span of each effective page."""
+def _profile() -> dict[str, Column]:
+    """Counts, token and reading time span of a parsed page; null for others."""
     readings = F.col("doc.data.readings")
     instants = F.transform(readings, lambda r: parse_instant(r["timestamp"]))
     valid = F.filter(instants, lambda x: x.isNotNull())
-    p = F.col("parsed")
-    return parsed.select(
-        *PAGE_KEY,
-        "parsed",
-        F.when(p, F.size(readings)).alias("n_times"),
-        F.when(
-            p,
-            F.aggregate(readings, F.lit(0), lambda acc, r: acc + F.coalesce(F.size(r["data"]), F.lit(0))),
-        ).alias("n_entries"),
-        F.when(p, F.size("doc.data.stations")).alias("n_stations"),
-        F.when(p, F.col("doc.data.paginationToken")).alias("token"),
-        F.when(p, F.array_min(valid)).alias("min_ts"),
-        F.when(p, F.array_max(valid)).alias("max_ts"),
-    )
+    n_entries = F.aggregate(readings, F.lit(0), lambda acc, r: acc + F.coalesce(F.size(r["data"]), F.lit(0)))
+    columns = {
+        "n_times": F.size(readings), "n_entries": n_entries, "n_stations": F.size("doc.data.stations"),
+        "token": F.col("doc.data.paginationToken"), "min_ts": F.array_min(valid), "max_ts": F.array_max(valid),
+    }
+    return {name: F.when(F.col("parsed"), column) for name, column in columns.items()}
+
+
+def page_profile(parsed: DataFrame) -> DataFrame:
+    """Counts, token and reading time span of each effective page."""
+    return parsed.select(*PAGE_KEY, "parsed", *(column.alias(name) for name, column in _profile().items()))
+
+
+def page_totals() -> dict[str, Column]:
+    """The profiles of all pages of a run in one row, as aggregates."""
+    page = _profile()
+    return {
+        "n_pages": F.count(F.lit(1)),
+        "n_entries": F.coalesce(F.sum(page["n_entries"]), F.lit(0)),
+        "n_listed": F.coalesce(F.sum(page["n_stations"]), F.lit(0)),
+        "first_ts": F.min(page["min_ts"]),
+        "last_ts": F.max(page["max_ts"]),
+    }
 
 
 def flatten_readings(parsed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import UTC, local, page, pages_rows, reading, station, write_folder
 from pluvio.operators.spatial import storm_clusters
@@ -32,6 +33,7 @@ def folder(spark, tmp_path_factory):
         (2, "backfill", "2024-06-02", "2024-06-01", asked + dt.timedelta(hours=1)),
         (3, "backfill", "2024-06-01", None, asked + dt.timedelta(hours=2)),
         (4, "daily", "2024-06-02", None, asked + dt.timedelta(hours=3)),
+        (5, "backfill", "2024-06-20", "2024-06-20", asked + dt.timedelta(hours=4)),
     ]
     return write_folder(
         spark, str(tmp_path_factory.mktemp("tables")),
@@ -68,7 +70,16 @@ def test_ingest_audit(spark, folder):
 
 def test_requests_run_in_order(spark, folder):
     got = {r.request_id: tuple(r)[2:] for r in runs.process_requests(spark, folder).collect()}
-    assert got == {1: ("done", 2, DAY, NEXT), 2: ("empty", 0, None, None), 3: ("bad_date", 0, None, None), 4: ("done", 1, NEXT, NEXT)}
+    assert got == {1: ("done", 2, DAY, NEXT), 2: ("empty", 0, None, None), 3: ("bad_date", 0, None, None), 4: ("done", 1, NEXT, NEXT),
+                   5: ("done", 1, dt.date(2024, 6, 20), dt.date(2024, 6, 20))}
+
+
+def test_each_run_leaves_a_row_of_totals(spark, folder):
+    got = {r.request_id: r for r in runs.ingest_run_totals(spark, folder).withColumn("last_ts", F.unix_seconds("last_ts")).collect()}
+    counts = {k: [r[c] for c in r.__fields__ if c.startswith("n_")] for k, r in got.items()}
+    # pages, entries, listed stations, refused units; new readings, stations and hours; alerts
+    assert counts == {1: [3, 7, 5, 1, 3, 1, 3, None], 4: [1, 1, 2, 0, 0, 0, 0, 0], 5: [0, 0, 0, 0, 0, 0, 0, None]}
+    assert got[1].last_ts == got[4].last_ts == int(local(2024, 6, 2, 8).timestamp()) and got[5].last_ts is None
 
 
 def test_daily_replay_keeps_every_day(spark, tmp_folder):
