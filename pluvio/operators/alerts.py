@@ -165,19 +165,16 @@ def monthly_anomaly(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
     )
 
 
-def first_exceedance_from_daily(daily: DataFrame) -> DataFrame:
-    """First exceedance day per station-month from daily sums (station_id, local_date, day_total).
+def averages_of_earlier_years(daily: DataFrame) -> DataFrame:
+    """Total and historical average of every station-month that has one, from daily sums.
 
-    Month totals are sums of the days; a month with any day counts as a year with data.
-    The running total is a window over one station-month (at most 31 rows).
+    A month with any day counts as a year with data.
     """
-    d = daily.select(
-        "station_id", "local_date", "day_total",
-        F.year("local_date").alias("year"), F.month("local_date").alias("month"),
+    monthly = daily.groupBy("station_id", F.year("local_date").alias("year"), F.month("local_date").alias("month")).agg(
+        F.sum("day_total").alias("total_value")
     )
-    monthly = d.groupBy("station_id", "year", "month").agg(F.sum("day_total").alias("total_value"))
     w = Window.partitionBy("station_id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    hist = (
+    return (
         monthly.withColumn("n_years", F.count(F.lit(1)).over(w))
         .withColumn("prev_sum", F.sum("total_value").over(w))
         .where(F.col("n_years") > 0)
@@ -186,13 +183,24 @@ def first_exceedance_from_daily(daily: DataFrame) -> DataFrame:
             to_hundredths(exact_mean(F.col("prev_sum"), F.col("n_years"))).alias("avg_value"),
         )
     )
+
+
+def first_exceedance_from_daily(daily: DataFrame) -> DataFrame:
+    """First exceedance day per station-month from daily sums (station_id, local_date, day_total).
+
+    The running total is a window over one station-month (at most 31 rows).
+    """
+    d = daily.select(
+        "station_id", "local_date", "day_total",
+        F.year("local_date").alias("year"), F.month("local_date").alias("month"),
+    )
     wm = (
         Window.partitionBy("station_id", "year", "month")
         .orderBy("local_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     mtd = d.withColumn("mtd_total", F.sum("day_total").over(wm))
-    crossed = mtd.join(hist, ["station_id", "year", "month"]).where(F.col("mtd_total") > F.col("avg_value"))
+    crossed = mtd.join(averages_of_earlier_years(daily), ["station_id", "year", "month"]).where(F.col("mtd_total") > F.col("avg_value"))
     first = crossed.groupBy("station_id", "year", "month").agg(
         F.min(F.struct("local_date", "mtd_total")).alias("f"),
         F.first("month_total").alias("month_total"),

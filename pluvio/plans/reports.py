@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL
 from pluvio.operators import alerts as A
@@ -373,3 +374,28 @@ def refetch_plan(spark: SparkSession, tables_dir: str, start="2024-06-01", end="
     from pluvio.plans.upkeep import refetch_plan as plan
 
     return plan(TableFolder(spark, tables_dir).pages(), start, end)
+
+
+def baseline_breaks(spark: SparkSession, tables_dir: str, min_months: int = 10, critical: float = 8.1) -> DataFrame:
+    """Stations whose ratio to their neighbours took a lasting step, so that their average mixes two sites."""
+    from pluvio.operators.homogeneity import baseline_breaks as breaks
+
+    return breaks(TableFolder(spark, tables_dir).hourly(), nearest_stations(spark, tables_dir), min_months, critical)
+
+
+def storm_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storm cells followed from hour to hour."""
+    from pluvio.operators.storms import storm_tracks as tracks
+
+    t = TableFolder(spark, tables_dir)
+    return tracks(storm_clusters(spark, tables_dir), R.hourly_rollup(t.readings()), t.stations())
+
+
+def missed_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much rain fell at the neighbours of each registered station while it was silent."""
+    from pluvio.operators.storms import missed_rain as missed
+
+    t = TableFolder(spark, tables_dir)
+    registered = t.stations().select(F.col("id").alias("station_id"))
+    gaps = reporting_gaps(spark, tables_dir).join(registered, "station_id", "left_semi")
+    return missed(gaps, t.readings(), nearest_stations(spark, tables_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.operators import sequences as SEQ
 from pluvio.operators.alerts import first_exceedance_from_daily
+from pluvio.operators.episodes import alert_episodes
 from pluvio.operators.rollups import running_month_totals
 from pluvio.plans import ingest as I
 from pluvio.plans.snapshots import complete_folders
@@ -161,6 +162,13 @@ def month_to_date(hourly: DataFrame, path: str, checkpoint: str, cal: LocalCalen
     return running_month_totals(day_sums(hourly, path, checkpoint, cal))
 
 
+def alert_notices(
+    hourly: DataFrame, stations: DataFrame, path: str, checkpoint: str, remind_days: int = 7, cal: LocalCalendar = LOCAL
+) -> DataFrame:
+    """The notices of all alert episodes; a late row corrects those of its month and of later years."""
+    return alert_episodes(day_sums(hourly, path, checkpoint, cal), stations, remind_days)
+
+
 # ---------------------------------------------------------------------------
 # Landed pages
 # ---------------------------------------------------------------------------

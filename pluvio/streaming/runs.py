@@ -57,6 +57,12 @@ def stream_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.month_to_date(_stream(spark, tables_dir, "gauge_hourly", HOURLY), *_paths(spark, "stream-month"))
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str, remind_days: int = 7) -> DataFrame:
+    """The notices of alerts that begin, last and end, after streaming every hourly row."""
+    hourly, stations = _stream(spark, tables_dir, "gauge_hourly", HOURLY), TableFolder(spark, tables_dir).stations()
+    return M.alert_notices(hourly, stations, *_paths(spark, "stream-episodes"), remind_days)
+
+
 def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings after streaming every landed page through the unit loader."""
     folder = TableFolder(spark, tables_dir)
