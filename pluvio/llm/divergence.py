@@ -22,7 +22,7 @@ from pluvio.llm.rows import stored
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in bytes(range(256)).lower())
 SCALE = 10**9
 ENTRIES_HELD = 400_000  # counts that a task gathers before it sends them on
-BLOCK_CELLS = 2_000_000  # terms times sources of a block
+BLOCK_CELLS = 400_000  # terms times sources of a block
 
 _PARTS = pa.schema([
     ("lang", pa.string()), ("source", pa.string()), ("part", pa.string()), ("item", pa.string()), ("value", pa.int64())
