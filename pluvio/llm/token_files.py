@@ -13,6 +13,7 @@ The place of any sequence follows by multiplication, and a mapped file gives it
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -31,11 +32,11 @@ from pyspark.sql import functions as F
 from pluvio.llm.rows import row_key
 
 BATCH_SEQUENCES = 256
-WORDS_KEPT = 500_000  # of which a worker remembers the ids, some 120 MB
+WORDS_KEPT = 800_000  # of which a worker remembers the ids, some 200 MB
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = r"0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 #: White space with the word after it; a punctuation mark after a letter or digit begins a new piece.
-PIECE = re.compile(f"[{SPACE}]*(?:[{LETTER}]+(?=[.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
+PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTER}]++(?![^{SPACE}.,;:!?])|[^{SPACE}]++)|[{SPACE}]++")
 
 _INDEX = "file string, part int, doc_id long, first long, n_tokens long"
 _INDEX_ARROW = pa.schema([
@@ -51,6 +52,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
