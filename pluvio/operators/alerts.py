@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
 from pluvio.functions.numeric import exact_mean, to_hundredths
 from pluvio.operators.rollups import _prune_dates, monthly_totals, with_local_month
+from pluvio.session import checkpoint_root
 
 # English month names for the digest label ("June, 2024").
 MONTH_NAMES = (
@@ -32,11 +33,15 @@ def month_label(date) -> str:
     return f"{MONTH_NAMES[d.month - 1]}, {d.year:04d}"
 
 
-def month_totals_for(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) -> DataFrame:
-    """Per station and local year: the total of ``date``'s month number, up to that month.
+def exceedances_for_date(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Stations whose month total for ``date``'s month beats their earlier-years mean.
 
     Only rows of that month number are kept (a partition predicate on date-partitioned
-    tables), then reduced to one row per station and year.
+    tables).  This year's total and the sum and number of the earlier years come from one
+    aggregation per station.
+
+    Columns: station_id, total_value, avg_value (DECIMAL(23,2)).  Station rows are not
+    consulted here.
     """
     d = parse_date(date)
     _, hi = cal.month_bounds(d)
@@ -44,35 +49,24 @@ def month_totals_for(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) -> Dat
     if "local_date" in rows.columns:
         rows = rows.where(F.month("local_date") == F.lit(d.month))
     rows = with_local_month(rows.where(F.col("timestamp_hour") < F.lit(hi)), cal)
-    return rows.where(F.col("month") == F.lit(d.month)).groupBy("station_id", "year").agg(
-        F.sum(F.col("value").cast("long")).alias("total_value")
-    )
-
-
-def exceedances_for_date(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) -> DataFrame:
-    """Stations whose month total for ``date``'s month beats their earlier-years mean.
-
-    Columns: station_id, total_value, avg_value (DECIMAL(23,2)).  Station rows are not
-    consulted here.
-    """
-    d = parse_date(date)
-    per_year = month_totals_for(hourly, d, cal)
-    current = per_year.where(F.col("year") == F.lit(d.year)).select("station_id", "total_value")
-    base = (
-        per_year.where(F.col("year") < F.lit(d.year))
-        .groupBy("station_id")
-        .agg(F.sum("total_value").alias("s"), F.count(F.lit(1)).alias("n"))
-        .select("station_id", to_hundredths(exact_mean(F.col("s"), F.col("n"))).alias("avg_value"))
+    value, earlier = F.col("value").cast("long"), F.col("year") < F.lit(d.year)
+    totals = rows.where(F.col("month") == F.lit(d.month)).groupBy("station_id").agg(
+        F.sum(F.when(~earlier, value)).alias("total_value"),
+        F.sum(F.when(earlier, value)).alias("s"),
+        F.size(F.collect_set(F.when(earlier, F.col("year")))).alias("n"),
     )
-    return current.join(base, "station_id").where(F.col("total_value") > F.col("avg_value"))
+    average = F.when(F.col("n") > 0, to_hundredths(exact_mean(F.col("s"), F.col("n"))))
+    return totals.select("station_id", "total_value", average.alias("avg_value")).where(F.col("total_value") > F.col("avg_value"))
 
 
 def rank_alerts(alerts: DataFrame) -> DataFrame:
     """1-based position by total descending, then station id (binary order).
 
     Only the counts of the distinct totals are added up in one place; the stations are
-    numbered within their total.
+    numbered within their total.  The alerts are stored first, as they are read twice.
     """
+    checkpoint_root(alerts.sparkSession)
+    alerts = alerts.checkpoint()
     higher = Window.orderBy(F.col("total_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
     counts = alerts.groupBy("total_value").agg(F.count(F.lit(1)).alias("n"))
     before = counts.select("total_value", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_before"))

@@ -2,7 +2,9 @@
 
 import os
 
+from pluvio.operators.alerts import exceedances_for_date
 from pluvio.plans import reports
+from pluvio.sources.tables import TableFolder
 
 
 def _plan(df) -> str:
@@ -10,11 +12,14 @@ def _plan(df) -> str:
 
 
 def test_alert_plan_is_pruned_and_jvm_only(spark, data_dir):
-    df = reports.exceedance_alerts(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(df)
+    folder = os.path.join(data_dir, "sf0.001")
+    # The alerts are stored before they are ranked; what finds them is planned here.
+    plan = _plan(exceedances_for_date(TableFolder(spark, folder).hourly(), "2024-02-15"))
+    assert plan.count("FileScan") == 1
     assert "PushedFilters: [IsNotNull(timestamp_hour), LessThan(timestamp_hour" in plan
     assert "updated_at" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for whole in (plan, _plan(reports.exceedance_alerts(spark, folder))):
+        assert "BatchEvalPython" not in whole and "ArrowEvalPython" not in whole
 
 
 def test_day_range_filter_reaches_the_scan(spark, data_dir):
