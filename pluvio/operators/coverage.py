@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, MICROS_PER_HOUR, LocalCalendar
@@ -100,3 +100,32 @@ def exceedance_outlook(hourly: DataFrame, cal: LocalCalendar = LOCAL) -> DataFra
         (F.col("n_above") / F.col("n_years")).alias("likelihood"),
         (F.col("total") > F.col("avg_value")).alias("exceeded"),
     )
+
+
+def missed_alerts(hourly: DataFrame, stations: DataFrame, estimates: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
+    """Station-months whose alert depends on missing hours.
+
+    The alert history is repeated with the rain that ``estimates`` gives for the missing hours.  The
+    verdict is ``missed`` if only the filled totals beat their average, and ``unfounded`` if only the
+    stored ones do.  Months without any stored hour stay out of both histories.
+    """
+    day = cal.local_date("timestamp_hour")
+    filled = estimates.groupBy("station_id", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.sum("estimate").alias("added"), F.count("estimate").alias("n_filled")
+    )
+    months = monthly_with_history(hourly, cal).join(filled, ["station_id", "year", "month"], "left")
+    whole = months.withColumn("whole", F.col("total_value") + F.coalesce("added", F.lit(0.0)))
+    earlier = Window.partitionBy("station_id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+
+    def hundredths(value: Column) -> Column:
+        """Sums in another order differ in the last bits; that must not decide a half."""
+        return F.round(F.round(value, 9), 2)
+
+    judged = whole.select(
+        "*", hundredths(F.col("whole")).alias("filled_total"), hundredths(F.avg("whole").over(earlier)).alias("filled_avg")
+    ).where("n_years > 0")
+    by_filled, by_stored = F.col("filled_total") > F.col("filled_avg"), F.col("total_value") > F.col("avg_value")
+    return judged.where(by_filled != by_stored).join(stations.select(F.col("id").alias("station_id")), "station_id").select(
+        "station_id", "year", "month", "total_value", "avg_value", "filled_total", "filled_avg",
+        F.coalesce("n_filled", F.lit(0)).alias("n_filled"), F.when(by_filled, "missed").otherwise("unfounded").alias("verdict"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import parse_date
+from pluvio.operators.alerts import monthly_with_history
 from pluvio.operators.rollups import hourly_rollup, in_day_range
 from pluvio.plans.hourly import merged_hourly
 from pluvio.plans.ingest import READING_ORDER, page_batch
@@ -120,3 +121,31 @@ def retire_readings(wh: Warehouse, cutoff) -> DataFrame:
         wh.overwrite_archive_dates(moved.unionByName(archived.join(moved.select(*KEY), KEY, "left_anti")))
         wh.overwrite_reading_dates(here.join(retired, day, "left_anti"), emptied=dates)
     return days
+
+
+def alert_revisions(wh: Warehouse, pages: DataFrame, start, end, now: dt.datetime) -> DataFrame:
+    """Correct request dates ``[start, end]`` and tell which monthly alerts that changes, in any year.
+
+    A corrected month also enters the averages of later years, so whole histories are compared;
+    they hold one row per station and month.
+
+    Returns station_id, year, month, location, change (``added``, ``withdrawn`` or ``changed``) and the
+    total and average before and after, also on the side that does not alert.
+    """
+    month = ["station_id", "year", "month"]
+
+    def history(side: str) -> DataFrame:
+        return monthly_with_history(wh.hourly(), wh.cal).select(
+            *month, F.col("total_value").alias(f"{side}_total"), F.col("avg_value").alias(f"{side}_avg")
+        )
+
+    before = history("old").checkpoint()
+    restate_range(wh, pages, start, end, now)
+    both = before.join(history("new"), month, "full_outer")
+    old, new = (F.coalesce(F.col(f"{side}_total") > F.col(f"{side}_avg"), F.lit(False)) for side in ("old", "new"))
+    same = F.col("old_total").eqNullSafe(F.col("new_total")) & F.col("old_avg").eqNullSafe(F.col("new_avg"))
+    change = F.when(~old, "added").when(~new, "withdrawn").otherwise("changed")
+    names = wh.stations().select(F.col("id").alias("station_id"), F.col("name").alias("location"))
+    return both.where((old | new) & ~same).join(names, "station_id").select(
+        *month, "location", change.alias("change"), "old_total", "old_avg", "new_total", "new_avg"
+    )

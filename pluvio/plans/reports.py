@@ -399,3 +399,16 @@ def missed_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     registered = t.stations().select(F.col("id").alias("station_id"))
     gaps = reporting_gaps(spark, tables_dir).join(registered, "station_id", "left_semi")
     return missed(gaps, t.readings(), nearest_stations(spark, tables_dir))
+
+
+def return_periods(spark: SparkSession, tables_dir: str, durations=(1, 3, 6, 12, 24), min_share: float = 0.9) -> DataFrame:
+    """Each year's heaviest rain at every station, and once in how many years it is expected."""
+    from pluvio.operators.extremes import return_periods as periods
+
+    return periods(TableFolder(spark, tables_dir).hourly(), durations, min_share)
+
+
+def missed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly alerts that missing hours prevented or caused."""
+    t = TableFolder(spark, tables_dir)
+    return C.missed_alerts(t.hourly(), t.stations(), gap_fill_estimates(spark, tables_dir))

@@ -162,6 +162,14 @@ def restate_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end
     return C.restate_range(wh, folder.pages(), start, end, _clock(now, _after_range(end)))
 
 
+def alert_revisions(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, now=None) -> DataFrame:
+    """The monthly alerts that change when refetched pages correct what a backfill of ``[start, end]`` stored."""
+    wh, folder = open_warehouse(spark, tables_dir, "revisions")
+    clock = _clock(now, _after_range(end))
+    H.backfill(wh, folder.pages(), start, end, clock)
+    return C.alert_revisions(wh, folder.pages(), start, end, clock)
+
+
 def retire_readings(spark: SparkSession, tables_dir: str, cutoff="2024-03-01") -> DataFrame:
     """The station-days before ``cutoff``, and whether their readings went to the archive."""
     wh, _ = open_warehouse(spark, tables_dir, "retirement")
