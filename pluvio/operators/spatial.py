@@ -24,22 +24,29 @@ def _positions(stations: DataFrame) -> DataFrame:
 
 
 def nearest_stations(stations: DataFrame, k: int = 3, first_cell_km: float = 4.0) -> DataFrame:
-    """The ``k`` nearest other stations of every station (haversine), ties by id.
+    """The ``k`` nearest other stations of every station (haversine), ties by id."""
+    return nearest_to(stations, stations, k, first_cell_km, apart=True)
 
-    Stations are points in space, in cubes of a given width; every station is compared with
-    those in its own and the 26 adjacent cubes.  These hold everything within one width, so a
-    station is done once its k-th neighbour is no farther.  The others go on with cubes four
+
+def nearest_to(places: DataFrame, stations: DataFrame, k: int, first_cell_km: float = 4.0, apart: bool = False) -> DataFrame:
+    """The ``k`` stations nearest to every place (haversine), ties by id; ``apart`` from itself if it is one.
+
+    Places and stations are points in space, in cubes of a given width; every place is compared with
+    the stations in its own and the 26 adjacent cubes.  These hold everything within one width, so a
+    place is done once its k-th neighbour is no farther.  The others go on with cubes four
     times as wide, until two cubes span the earth.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    pos = _positions(stations).select(
+    in_space = [
         "id", "latitude", "longitude",
         (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_KM).alias("x"),
         (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_KM).alias("y"),
         (F.sin(lat) * EARTH_RADIUS_KM).alias("z"),
-    ).checkpoint()
+    ]
+    pos = _positions(stations).select(*in_space).checkpoint()
+    pending = pos if places is stations else _positions(places).select(*in_space).checkpoint()
     steps = F.array(*(F.lit(i) for i in (-1, 0, 1)))
-    done, pending, width = None, pos, first_cell_km
+    done, width = None, first_cell_km
     while True:
         whole_earth = width > 2 * EARTH_RADIUS_KM
         cube = [F.floor(F.col(c) / width) for c in ("x", "y", "z")]
@@ -51,7 +58,9 @@ def nearest_stations(stations: DataFrame, k: int = 3, first_cell_km: float = 4.0
         for axis in ("cx", "cy", "cz"):
             near = near.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
         distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"))
-        pairs = near.join(other, ["cx", "cy", "cz"]).where(F.col("neighbor_id") != F.col("id"))
+        pairs = near.join(other, ["cx", "cy", "cz"])
+        if apart:
+            pairs = pairs.where(F.col("neighbor_id") != F.col("id"))
         by_distance = Window.partitionBy("id").orderBy("distance_km", "neighbor_id")
         ranked = (
             pairs.select("id", "neighbor_id", distance.alias("distance_km"))
@@ -166,34 +175,82 @@ def gap_fill_estimates(hourly: DataFrame, stations: DataFrame, nearest: DataFram
     )
 
 
-def rainfall_map(
-    daily: DataFrame, stations: DataFrame, south: int = 40, north: int = 59, west: int = 1140, east: int = 1169
+def nearest_reports(
+    wanted: DataFrame, places: DataFrame, reports: DataFrame, stations: DataFrame, k: int, apart: bool = False, reach: int = 16
 ) -> DataFrame:
-    """Each map cell of 0.1 by 0.1 degrees and day, with the total of the nearest station that reported.
+    """The ``k`` nearest stations that reported, for each ``wanted`` place (id) and local_date.
+
+    ``reports`` are those of ``registered_reports``.  Each place looks among its ``reach`` nearest stations; only the places and dates that find too few go on with four
+    times as many.  Dates with no more than ``reach`` reports are compared with all of these instead.
+
+    Returns id, local_date and near: up to ``k`` of (distance_km, neighbor_id, total_value, station_lat,
+    station_lon), nearest first, ties by id.  Places and dates with no report have no row.
+    """
+    if reach < k:
+        raise ValueError("reach must be at least k")
+    said = reports.withColumnRenamed("station_id", "neighbor_id")
+    n_stations = stations.count()
+
+    def closest(candidates: DataFrame) -> DataFrame:
+        each = F.struct("distance_km", "neighbor_id", "total_value", "station_lat", "station_lon")
+        return candidates.groupBy("id", "local_date").agg(F.slice(F.sort_array(F.collect_list(each)), 1, k).alias("near"))
+
+    done = None
+    if n_stations > reach:
+        few = said.groupBy("local_date").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= reach).select("local_date").checkpoint()
+        pairs = wanted.join(few, "local_date").join(_positions(places), "id").join(said, "local_date")
+        distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("station_lat"), F.col("station_lon"))
+        pairs = pairs.withColumn("distance_km", distance)
+        done = closest(pairs.where(F.col("neighbor_id") != F.col("id")) if apart else pairs)
+        wanted = wanted.join(few, "local_date", "left_anti")
+    while True:
+        links = nearest_to(places, stations, reach, apart=apart).select("id", "neighbor_id", "distance_km")
+        found = closest(wanted.join(links, "id").join(said, ["neighbor_id", "local_date"]))
+        if reach >= n_stations:
+            return found if done is None else done.unionByName(found)
+        found = found.where(F.size("near") == k).checkpoint()
+        done = found if done is None else done.unionByName(found)
+        wanted = wanted.join(found, ["id", "local_date"], "left_anti").checkpoint()
+        if wanted.isEmpty():
+            return done
+        places = places.join(wanted.select("id").distinct(), "id", "left_semi")
+        reach *= 4
+
+
+def in_each_cell(rows: DataFrame, south: int = 40, north: int = 59, west: int = 1140, east: int = 1169) -> DataFrame:
+    """Each row once for every map cell of 0.1 by 0.1 degrees, with the cell's numbers, id and centre.
 
-    The limits are cell numbers, both ends included.  Every station gets its place in each
-    cell's order of nearness once; a day's station is then the smallest place among those that
-    reported, which is combined before the shuffle.
+    The limits are cell numbers, both ends included.
     """
-    reporting = daily.select("station_id", "local_date", "total_value")
-    cells = _positions(stations).withColumn(
-        "cell_lat", F.explode(F.sequence(F.lit(south), F.lit(north)))
-    ).withColumn("cell_lon", F.explode(F.sequence(F.lit(west), F.lit(east))))
-    distance = haversine_km(
-        (F.col("cell_lat") + 0.5) / 10, (F.col("cell_lon") + 0.5) / 10, F.col("latitude"), F.col("longitude")
+    cells = rows.withColumn("cell_lat", F.explode(F.sequence(F.lit(south), F.lit(north)))).withColumn(
+        "cell_lon", F.explode(F.sequence(F.lit(west), F.lit(east)))
     )
-    nearness = Window.partitionBy("cell_lat", "cell_lon").orderBy("distance_km", "station_id")
-    places = (
-        cells.select("cell_lat", "cell_lon", F.col("id").alias("station_id"), distance.alias("distance_km"))
-        .withColumn("place", F.row_number().over(nearness))
-        .checkpoint()
+    return cells.select(
+        *rows.columns, F.concat_ws("/", "cell_lat", "cell_lon").alias("id"), "cell_lat", "cell_lon",
+        ((F.col("cell_lat") + 0.5) / 10).alias("latitude"), ((F.col("cell_lon") + 0.5) / 10).alias("longitude"),
     )
-    nearest = (
-        reporting.select("station_id", "local_date")
-        .join(places.select("station_id", "cell_lat", "cell_lon", "place"), "station_id")
-        .groupBy("cell_lat", "cell_lon", "local_date")
-        .agg(F.min("place").alias("place"))
+
+
+def registered_reports(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """The daily totals of stations whose position is known, with station_lat and station_lon."""
+    known = _positions(stations).toDF("station_id", "station_lat", "station_lon")
+    return daily.select("station_id", "local_date", "total_value").join(known, "station_id").checkpoint()
+
+
+def nearest_cell_reports(reports: DataFrame, stations: DataFrame, k: int, **limits: int) -> DataFrame:
+    """``nearest_reports`` for each map cell (cell_lat, cell_lon) and date with any report."""
+    cells = in_each_cell(reports.sparkSession.range(1).select(), **limits)
+    wanted = in_each_cell(reports.select("local_date").distinct(), **limits).select("id", "local_date")
+    number = F.split("id", "/")
+    return nearest_reports(wanted, cells, reports, stations, k).select(
+        number[0].cast("int").alias("cell_lat"), number[1].cast("int").alias("cell_lon"), "local_date", "near"
     )
-    return nearest.join(places, ["cell_lat", "cell_lon", "place"]).join(reporting, ["station_id", "local_date"]).select(
-        "cell_lat", "cell_lon", "local_date", "station_id", "distance_km", "total_value"
+
+
+def rainfall_map(daily: DataFrame, stations: DataFrame, **limits: int) -> DataFrame:
+    """Each map cell and day, with the total of the nearest station that reported; ``limits`` as in ``in_each_cell``."""
+    nearest = F.col("near")[0]
+    return nearest_cell_reports(registered_reports(daily, stations), stations, 1, **limits).select(
+        "cell_lat", "cell_lon", "local_date", nearest["neighbor_id"].alias("station_id"),
+        nearest["distance_km"].alias("distance_km"), nearest["total_value"].alias("total_value"),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, parse_date
 from pluvio.operators import alerts as A
-from pluvio.operators.rollups import totals_in_zone
+from pluvio.operators import surface as S
+from pluvio.operators.rollups import daily_totals, totals_in_zone
 from pluvio.plans import baseline as B
 from pluvio.plans import corrections as C
 from pluvio.plans import daily as D
@@ -250,3 +251,14 @@ def ingest_decimal_range(spark: SparkSession, tables_dir: str, start=DEFAULT_STA
     return wh.decimal_readings(scale).groupBy("station_id", hour).agg(
         F.sum("value").alias("value"), F.sum(F.col("whole_mm").cast("long")).alias("whole_mm"), F.count(F.lit(1)).alias("n_readings")
     )
+
+
+def rainfall_surface(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write each day's estimated rainfall of every map cell to ``path``; return its test on left-out stations.
+
+    Without ``path``, the table goes to a new folder in the session's shared scratch folder.
+    """
+    folder = TableFolder(spark, tables_dir)
+    network = S.Network.learn(daily_totals(folder.readings()), folder.stations())
+    S.rainfall_surface(network).write.parquet(path or scratch_folder(spark, "rainfall-surface"))
+    return S.left_out_stations(network)
