@@ -35,7 +35,8 @@ def mix_sources(
     Tokens are runs of characters between ASCII white space; ``budget`` is how many to take, by
     default as many as there are.  With ``entropy``, the weights' entropy is that share of the
     highest possible, or as near as an exponent from 0 to 1 comes.  Without, the sources are made as
-    alike as they can be with no text taken more than ``max_epochs`` times.  The last pass over a
+    alike as they can be with no text taken more than ``max_epochs`` times; a ``budget`` that needs more
+    is an error.  The last pass over a
     source stops before the document that would exceed its budget.  A null source is a source like
     others; a text without tokens is never taken; equal rows are taken together.
 
@@ -49,8 +50,13 @@ def mix_sources(
         "mix-sizes",
     )
     sources = stored(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix-sources")
-    total = sources.agg(F.sum("tokens")).first()[0] or 1
-    budget = min(total if budget is None else budget, int(max_epochs * total))
+    present = sources.agg(F.sum("tokens")).first()[0]
+    total = present or 1
+    most = total * max_epochs if entropy is None else math.inf
+    if budget is None:
+        budget = int(min(total, most))
+    elif present and budget > most:
+        raise ValueError(f"{budget} tokens are more than {max_epochs} times the {total} that there are")
     plan = stored(_plan(sizes, _weighted(sources, total, budget, max_epochs, entropy)), "mix-plan")
 
     rows = docs.where(F.col("text").rlike(TOKEN)).select(

@@ -33,9 +33,27 @@ def _any_month(*lists: str) -> str:
     return f"(?iu:{'|'.join(sorted(names, key=lambda name: (-len(name), name)))})"
 
 
-EMAIL = r"(?:\G|(?<![A-Za-z0-9]))[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+LETTER = r"\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{M}0-9"  # scripts that part words with spaces
+EMAIL = rf"(?:\G|(?<![{LETTER}]))[{LETTER}][{LETTER}._%+-]*+@[{LETTER}-]+(?:\.[{LETTER}-]+)+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<!\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
+HEX = "[0-9a-fA-F]{1,4}"
+LONG_ADDRESS = (
+    r"(?<![\w:.])(?=[23fF][0-9a-fA-F]{3}:)"
+    rf"(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}|(?:{HEX}:){{1,7}}:)(?![\w:])"
+)
+SOCIAL_SECURITY = r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)"
+
+# How many characters an international bank account number (IBAN) has, by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+IBAN = r"(?<![A-Za-z\d])(?=[A-Z]{2}\d\d)(?:%s)(?![A-Za-z\d])" % "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+)
 
 YEAR = r"(?:1[7-9]|20)\d\d"
 DAY = r"[0-3]?\d"
@@ -65,7 +83,7 @@ CARD = "|".join((
     r"(?<!\d\.)[1-9]\d{12,18}(?!\d)",
     r"[1-9]\d{3}(?:[ -]\d{6}[ -]\d{4,5}|[ -]\d{4}[ -]\d{5}|(?:[ -]\d{3}){3})(?!\d)",
 ))
-ANY_FORM = rf"{EMAIL}|(?=[\d+(])(?<!\d)(?:{ADDRESS}|{DATE}|{PHONE}|{CARD})|{MONTH_FIRST}"
+ANY_FORM = rf"{EMAIL}|{LONG_ADDRESS}|(?=[\d+(])(?<!\d)(?:{ADDRESS}|{DATE}|{SOCIAL_SECURITY}|{PHONE}|{CARD})|{MONTH_FIRST}|{IBAN}"
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -80,7 +98,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
       after a leading 0, or follows a word like "phone".  Its country code, leading 0 and next digit
       stay, so its national and international notations get the same new digits.  Other digits
       without such a sign can be any number, and stay.
-    * The parts of a network address are at most 255.
+    * The parts of a network address are at most 255.  Of a long one (IPv6) the first two groups, the
+      provider's, stay, and all notations get the same new one, with eight groups.
+    * A United States social security number is written with hyphens, and no part is out of use.
+    * An international bank account number has its country's length and a right check number; so has
+      its pseudonym.  The country, letters and all but the last 18 digits stay.
     * The name in an e-mail address has no numeric format to stay in; it becomes twelve letters that
       follow from the address and the key.
 
@@ -110,7 +132,10 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(F.contains(value, F.lit("@")), _email(value, key))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _address(feistel(packed, 1 << 16, 1 << 16, key)))
+        .when(F.contains(value, F.lit(":")), F.coalesce(_long_address(value, key), value))
         .when(value.rlike(rf"^(?:{DATE}|{MONTH_FIRST})$"), F.coalesce(_date(value, key), value))
+        .when(value.rlike(rf"^{SOCIAL_SECURITY}$"), _social_security(value, key))
+        .when(value.rlike("^[A-Z]"), F.coalesce(_bank_account(value, key), value))
         .otherwise(_with(F.regexp_replace(value, r"\D", ""), by_digits))
     )
 
@@ -198,6 +223,63 @@ def _address(number: Column) -> Column:
     return F.concat_ws(".", *(F.shiftright(number, 8 * i).bitwiseAND(255) for i in (3, 2, 1, 0)))
 
 
+def _long_address(value: Column, key: str) -> Column:
+    """Another address of the same provider; null if there aren't eight groups.
+
+    The other six groups are permuted two by two, so addresses of one network stay together.
+    """
+    sides = F.split(F.lower(value), "::")
+    left, right = (F.filter(F.split(F.coalesce(F.get(sides, i), F.lit("")), ":"), lambda group: group != "") for i in (0, 1))
+    zeros = F.array_repeat(F.lit("0"), F.when(F.size(sides) == 2, 8 - F.size(left) - F.size(right)).otherwise(0))
+
+    def moved(groups: Column) -> Column:
+        def pair(i: int) -> Column:
+            number = F.conv(groups[i], 16, 10).cast("long") * 65536 + F.conv(groups[i + 1], 16, 10).cast("long")
+            return _with(feistel(number, 1 << 16, 1 << 16, f"{key}/{i}"), lambda n: F.concat_ws(
+                ":", F.lower(F.hex(F.shiftright(n, 16))), F.lower(F.hex(n.bitwiseAND(65535)))
+            ))
+
+        provider = F.regexp_replace(groups[1], "^0+(?=.)", "")
+        return F.when(F.size(groups) == 8, F.concat_ws(":", groups[0], provider, pair(2), pair(4), pair(6)))
+
+    return _with(F.concat(left, zeros, right), moved)
+
+
+def _social_security(value: Column, key: str) -> Column:
+    """Another number in use: areas 1 to 899 without 666, groups from 1 and serials from 1."""
+    area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        front = F.floor(n / 9999)
+        area = F.floor(front / 99) + 1
+        return F.format_string("%03d-%02d-%04d", area + F.when(area > 665, 1).otherwise(0), front % 99 + 1, n % 9999 + 1)
+
+    return _with(feistel(number, 898 * 99, 9999, key), written)
+
+
+def _bank_account(value: Column, key: str) -> Column:
+    """Another account number of the same country and form; null if the check number is wrong."""
+
+    def remainder(account: Column) -> Column:
+        """By 97, of the account with its first four characters last and letters as 10 to 35."""
+        turned = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+        digits = F.transform(F.split(turned, ""), lambda c: F.conv(c, 36, 10).cast("int"))
+        return F.aggregate(digits, F.lit(0), lambda rest, d: (rest * F.when(d > 9, 100).otherwise(10) + d) % 97)
+
+    def new(account: Column) -> Column:
+        digits = F.regexp_replace(F.substr(account, F.lit(5)), r"\D", "")
+        kept = F.greatest(F.length(digits) - 18, F.lit(0))
+        moved = F.concat(F.substr(digits, F.lit(1), kept), _permuted(F.substr(digits, kept + 1), key))
+        form = F.concat(F.substring(account, 1, 2), F.lit("00"), F.substr(account, F.lit(5)))
+        other = _with(F.concat(F.lit("00"), moved), lambda d: _written_like(form, d))
+        check = _with(other, lambda a: F.lpad((98 - remainder(a)).cast("string"), 2, "0"))
+        whole = _with(F.concat(check, moved), lambda d: _written_like(value, d))
+        return F.when(remainder(account) == 1, whole)
+
+    return _with(F.replace(value, F.lit(" "), F.lit("")), new)
+
+
 def _date(value: Column, key: str) -> Column:
     """Another day in the same notation; null if the calendar has no such day."""
     every, german = (F.lit(" ".join(x).split()) for x in (MONTHS.values(), (MONTHS["de"], MONTHS["de short"])))

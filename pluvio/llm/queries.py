@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,14 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     return importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """The documents with pseudonyms for personal data; ``key`` is the secret of the permutation."""
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The documents with pseudonyms for personal data; ``key`` is the secret of the permutation.
+
+    Without a key, a public one is used, for trials only: everyone can undo such pseudonyms.
+    """
+    if key is None:
+        warnings.warn("pseudonyms made without a secret key can be undone by everyone", stacklevel=2)
+        key = "public key for trials"
     return pseudonymise(_table(spark, folder, "documents"), key)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.rows import stored
+from pluvio.llm.rows import row_key, stored
 from pluvio.llm.words import FACTOR, run_hashes, word_hashes
 
 ANCHOR_WORDS = 12
@@ -40,7 +40,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.hash("text").alias("version"),
+        row_key().alias("version"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
     repeats = _repeats(texts, min_words)
@@ -55,7 +55,7 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     """The runs that an earlier document has: doc_id, version, first (word), runs (how many)."""
     anchors = stored(
         texts.mapInArrow(
-            _anchors(min_words), "anchor long, stretch long, doc_id long, version int, first int, runs int"
+            _anchors(min_words), "anchor long, stretch long, doc_id long, version long, first int, runs int"
         ),
         "passage-anchors",
     )
@@ -75,7 +75,7 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     )
     runs = stored(
         texts.join(unsure, KEYS).select(*KEYS, "text", "first", "runs").mapInArrow(
-            _runs(min_words), "run long, doc_id long, version int, first int"
+            _runs(min_words), "run long, doc_id long, version long, first int"
         ),
         "passage-runs",
     )
@@ -140,7 +140,7 @@ def _runs(min_words: int) -> Callable:
                 yield pa.record_batch({
                     "run": hashes[at].view(np.int64),
                     "doc_id": np.full(len(at), doc_id.as_py(), np.int64),
-                    "version": np.full(len(at), version.as_py(), np.int32),
+                    "version": np.full(len(at), version.as_py(), np.int64),
                     "first": at.astype(np.int32),
                 })
 

@@ -214,6 +214,11 @@ def test_sources_are_mixed_within_budget(spark, odd):
         assert abs(taken - small) <= 1 and 598 <= len(got) <= 600
         assert {r.block for r in got} == {0, 1, 2, 3}
         assert len({(r.doc_id, r.epoch) for r in got}) == len(got)
+    tokens = sum(len(r[1].split()) for r in rows)
+    assert mix_sources(docs, max_epochs=2.0, budget=2 * tokens).count() == 1200
+    assert mix_sources(docs, max_epochs=2.0, budget=3 * tokens, entropy=0.0).count() > 1700
+    with pytest.raises(ValueError, match="more than 2.0 times"):
+        mix_sources(docs, max_epochs=2.0, budget=2 * tokens + 1)
     mixed = mix_sources(odd.withColumn("block", F.lit("old")))
     assert mixed.columns == [*odd.columns, "epoch", "block", "place"]
     assert mixed.where("doc_id in (4, 5, 6)").count() == 0 and mix_sources(odd.limit(0)).count() == 0
@@ -290,6 +295,33 @@ def test_pseudonyms_in_every_usual_notation(spark):
     assert all(year in got[t][0] and day in got[t][0] for t in days)
 
 
+def test_pseudonyms_of_accounts_and_long_addresses(spark):
+    # Made-up personal data, and look-alikes with parts out of use or wrong check numbers.
+    new = {
+        "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d(?: \d{4}){4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}",
+        "GB82WEST12345698765432": r"GB\d\dWEST\d{14}",
+        "2001:db8:85a3::8a2e:370:7334": r"2001:db8(?::[0-9a-f]{1,4}){6}",
+        "2001:0DB8:85a3:0:0:8a2e:0370:7334": r"2001:db8(?::[0-9a-f]{1,4}){6}",
+        "jörg.maier@example.com": r"[a-p]{12}@example\.com",
+    }
+    stay = [
+        "000-45-6789", "666-45-6789", "912-45-6789", "123-00-6789", "123-45-0000", "123-45-67890", "DE88 3704 0044 0532 0130 00",
+        "GB82WEST1234569876543", "XX82WEST12345698765432", "std::add", "fe::ed", "12:30:45", "::1",
+    ]
+    texts = [*new, *stay]
+    docs = spark.createDataFrame([(i, f"see {t} BIC") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text[4:-4] for r in pseudonymise(docs, "key").collect()}
+    assert {t: got[t] for t in stay} == {t: t for t in stay}
+    assert all(re.fullmatch(form, got[t]) and got[t] != t for t, form in new.items())
+    addresses = [got[t] for t in new if t.startswith("2001")]
+    assert addresses[0] == addresses[1]
+    accounts = [got[t].replace(" ", "") for t in new if t[:2] in ("DE", "GB")]
+    assert accounts[0] == accounts[1]
+    assert all(int("".join(str(int(c, 36)) for c in a[4:] + a[:4])) % 97 == 1 for a in accounts)
+
+
 def test_preference_examples(spark):
     # Made-up chat turns.
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello <|end|>"), (2, "user", "Sum?")]
