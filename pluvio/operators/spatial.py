@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.calendar import LOCAL, LocalCalendar
 from pluvio.functions.geo import EARTH_RADIUS_KM, haversine_km
 from pluvio.operators.components import connected_components
 
