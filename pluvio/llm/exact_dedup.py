@@ -4,7 +4,8 @@ Texts are compared without white space.  Each task first merges the copies in it
 the rows, so that a text with any number of copies crosses the network once per task.  Spark
 then deals the texts out by hash, and each task merges its share in a hash table that holds
 complete contents.  Contents that no longer fit go to spill files, split by further hash digits,
-and each file is merged in the same way until everything has fitted.
+and each file is merged in the same way until everything has fitted.  The rows themselves take no
+part in this; each finds its group by the digest of its text afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +26,9 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SPILL_FILES = 16
 ENTRY_BYTES = 400  # what an entry of the table takes besides its content
 
-#: (content, copies, best), where best = (-code points, doc_id is null, doc_id) of the row to keep.
-Group = tuple[bytes, int, tuple[int, bool, int]]
-
-_SCHEMA = (
-    "doc_id long, row_key long, n_chars int, text_sha256 string,"
-    " content binary, group_size long, keep_id long, keep_chars int"
-)
-_ARROW = pa.schema([
-    ("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_chars", pa.int32()), ("text_sha256", pa.string()),
-    ("content", pa.binary()), ("group_size", pa.int64()), ("keep_id", pa.int64()), ("keep_chars", pa.int32()),
-])
+#: (content, copies, best), where best = (-code points, doc_id is null, doc_id, row_key) of the row to keep.
+Best = tuple[int, bool, int, int]
+Group = tuple[bytes, int, Best]
 
 
 def exact_duplicates(docs: DataFrame, table_bytes: int = 64 << 20) -> DataFrame:
@@ -44,25 +36,33 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = 64 << 20) -> DataFrame:
 
     Of equal texts the one with the most code points before white space was removed stays, then
     the one with the smallest ``doc_id``; a null id counts as the largest.  A null text counts as
-    empty.  Rows equal in id and text are the same document and marked alike.  Other columns of
+    empty.  Rows equal in id and text are the same document and marked alike;
+    of rows that share an id and a length but differ in white space, one stays.  Other columns of
     ``docs`` are ignored.  ``table_bytes`` bounds the hash table of a task.
 
     Returns doc_id, keep_id, group_size, kept, text_sha256, row_key.
     """
+
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(_content(text.as_py())).hexdigest() for text in texts], pa.string())
+
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         row_key().alias("row_key"),
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    found = texts.mapInArrow(_local_groups(table_bytes), _SCHEMA)
-    dealt = found.repartition(F.when(F.col("content").isNull(), F.col("row_key")).otherwise(F.xxhash64("content")))
-    merged = stored(dealt.mapInArrow(_merged_groups(table_bytes), _SCHEMA).drop("content"), "exact-dedup")
-    rows = merged.where("group_size is null").select("doc_id", "row_key", "n_chars", "text_sha256")
-    groups = merged.where("group_size is not null").select("text_sha256", "group_size", "keep_id", "keep_chars")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))
+    shares = texts.mapInArrow(
+        _local_groups(table_bytes), "content binary, copies long, n_chars int, doc_id long, row_key long"
+    )
+    merged = shares.repartition("content").mapInArrow(
+        _merged_groups(table_bytes), "text_sha256 string, group_size long, keep_id long, keep_key long"
+    )
+    groups = stored(merged, "exact-dedup")
+    rows = texts.select("doc_id", "row_key", digest("text").alias("text_sha256"))
     return rows.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row_key"
+        "doc_id", "keep_id", "group_size", (F.col("row_key") == F.col("keep_key")).alias("kept"), "text_sha256", "row_key"
     )
 
 
@@ -78,7 +78,7 @@ def merge_groups(groups: Iterable[Group], table_bytes: int, level: int = 0) -> I
     contents it already has are merged; the others wait in spill files, all copies of a content
     in the same file.  At least one content is taken each time, so the recursion ends.
     """
-    table: dict[bytes, tuple[int, tuple[int, bool, int]]] = {}
+    table: dict[bytes, tuple[int, Best]] = {}
     used, spill = 0, []
     for content, copies, best in groups:
         if known := table.get(content):
@@ -107,81 +107,73 @@ def _read(file) -> Iterator[Group]:
             return
 
 
-def _group_batches(groups: Iterable[Group], batch_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Groups as record batches of limited size."""
-    rows, size = [], 0
-    for content, copies, (chars, no_id, doc_id) in groups:
-        rows.append((content, copies, None if no_id else doc_id, -chars))
-        size += len(content) + ENTRY_BYTES
-        if size > batch_bytes:
-            yield _group_batch(rows)
-            rows, size = [], 0
-    if rows:
-        yield _group_batch(rows)
+def _content(text: bytes) -> bytes:
+    return text.translate(None, WHITE_SPACE)
 
 
-def _group_batch(rows: list[tuple]) -> pa.RecordBatch:
-    contents, copies, ids, chars = zip(*rows)
-    none = [None] * len(rows)
-    digests = [hashlib.sha256(c).hexdigest() for c in contents]
-    return pa.record_batch([
-        pa.array(x, f.type) for x, f in zip((none, none, none, digests, contents, copies, ids, chars), _ARROW)
-    ], schema=_ARROW)
+def _portions(groups: Iterable[Group], portion_bytes: int = 8 << 20) -> Iterator[list[Group]]:
+    """Groups in lists of limited size, each small enough for a record batch."""
+    portion, size = [], 0
+    for group in groups:
+        portion.append(group)
+        size += len(group[0]) + ENTRY_BYTES
+        if size > portion_bytes:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def _local_groups(table_bytes: int) -> Callable:
-    """Every row without its text, and the groups of equal texts in this task's share.
+    """The groups of equal texts in a task's share of the rows.
 
     A full table is emptied into the output and begun anew; the groups are merged later anyway.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: dict[bytes, list] = {}
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Group]:
+        table: dict[bytes, tuple[int, Best]] = {}
         used = 0
         for batch in batches:
-            ids, keys, chars, texts = (batch.column(i).to_pylist() for i in range(4))
-            digests = []
-            for doc_id, n, text in zip(ids, chars, texts):
-                content = text.translate(None, WHITE_SPACE)
-                best = (-n, doc_id is None, doc_id or 0)
+            for doc_id, key, n_chars, text in zip(*(column.to_pylist() for column in batch.columns)):
+                content, best = _content(text), (-n_chars, doc_id is None, doc_id or 0, key)
                 if known := table.get(content):
-                    known[0] += 1
-                    known[1] = min(known[1], best)
-                else:
-                    known = table[content] = [1, best, hashlib.sha256(content).hexdigest()]
-                    used += len(content) + ENTRY_BYTES
-                digests.append(known[2])
+                    table[content] = (known[0] + 1, min(known[1], best))
+                    continue
+                table[content] = (1, best)
+                used += len(content) + ENTRY_BYTES
                 if used > table_bytes:
-                    yield from _group_batches((c, k, b) for c, (k, b, _) in table.items())
+                    yield from ((c, *found) for c, found in table.items())
                     table, used = {}, 0
-            none = [None] * len(ids)
-            yield pa.record_batch([
-                pa.array(x, f.type) for x, f in zip((ids, keys, chars, digests, none, none, none, none), _ARROW)
-            ], schema=_ARROW)
-        yield from _group_batches((c, k, b) for c, (k, b, _) in table.items())
+        yield from ((c, *found) for c, found in table.items())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(groups(batches)):
+            yield pa.record_batch({
+                "content": pa.array([c for c, _, _ in portion], pa.binary()),
+                "copies": pa.array([n for _, n, _ in portion], pa.int64()),
+                "n_chars": pa.array([-best[0] for _, _, best in portion], pa.int32()),
+                "doc_id": pa.array([None if best[1] else best[2] for _, _, best in portion], pa.int64()),
+                "row_key": pa.array([best[3] for _, _, best in portion], pa.int64()),
+            })
 
     return run
 
 
 def _merged_groups(table_bytes: int) -> Callable:
-    """Pass single rows on, and merge the groups of all tasks."""
+    """Merge the groups of all tasks, and name each by the digest of its content."""
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Group]:
+        for batch in batches:
+            for content, copies, n_chars, doc_id, key in zip(*(column.to_pylist() for column in batch.columns)):
+                yield content, copies, (-n_chars, doc_id is None, doc_id or 0, key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-
-        def groups() -> Iterator[Group]:
-            for batch in batches:
-                is_row = batch.column("content").is_null()
-                waiting.append(batch.filter(is_row))
-                part = batch.filter(pc.invert(is_row))
-                columns = (part.column(i).to_pylist() for i in (4, 5, 6, 7))
-                for content, copies, doc_id, chars in zip(*columns):
-                    yield content, copies, (-chars, doc_id is None, doc_id or 0)
-
-        for batch in _group_batches(merge_groups(groups(), table_bytes)):
-            yield from waiting
-            waiting.clear()
-            yield batch
-        yield from waiting
+        for portion in _portions(merge_groups(groups(batches), table_bytes)):
+            yield pa.record_batch({
+                "text_sha256": pa.array([hashlib.sha256(c).hexdigest() for c, _, _ in portion], pa.string()),
+                "group_size": pa.array([n for _, n, _ in portion], pa.int64()),
+                "keep_id": pa.array([None if best[1] else best[2] for _, _, best in portion], pa.int64()),
+                "keep_key": pa.array([best[3] for _, _, best in portion], pa.int64()),
+            })
 
     return run

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pluvio.llm import byte_tagger
-from pluvio.llm.decontaminate import contaminated, without_contaminated
+from pluvio.llm.decontaminate import _item_shingles, contaminated, without_contaminated
 from pluvio.llm.exact_dedup import exact_duplicates, merge_groups, without_exact_duplicates
 from pluvio.llm.language_id import in_known_language, language
 from pluvio.llm.mixing import mix_sources
@@ -59,6 +59,27 @@ def test_exact_duplicates(odd):
     assert exact_duplicates(odd.limit(0)).count() == 0
 
 
+def test_rows_of_one_id_that_differ_in_white_space_leave_one(spark):
+    rows = [(1, "a b c", "en", "a", "x"), (1, "a\tb c", "en", "a", "x"), (1, "ab  c", "en", "a", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert exact_duplicates(docs).where("kept").count() == 1 == without_exact_duplicates(docs).count()
+
+
+def test_duplicates_equal_a_plain_grouping(spark):
+    rng = random.Random(50)
+    texts = [rng.choice([" ", "\t", "\r\n", "\x0b", "\x0c "]).join(rng.choices(["é", "ab", "\u00a0", ""], k=rng.randint(0, 3))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in enumerate(texts)], SCHEMA).repartition(5)
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text), []).append((-len(text), i))
+    expected = {
+        i: (min(group)[1], len(group), i == min(group)[1], hashlib.sha256(content.encode()).hexdigest())
+        for content, group in groups.items() for _, i in group
+    }
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_duplicates(docs, table_bytes=900).collect()}
+    assert got == expected
+
+
 def test_groups_merge_through_spill_files():
     contents = [f"{i % 50}".encode() * 20 for i in range(1000)]
     merged = list(merge_groups(((c, 1, (-i, False, i)) for i, c in enumerate(contents)), table_bytes=1000))
@@ -132,6 +153,41 @@ def test_benchmark_items_with_equal_or_no_ids_are_all_found(spark):
     assert [r.doc_id for r in without_contaminated(docs, benchmark).collect()] == [4]
 
 
+def test_short_benchmark_items_are_searched_as_a_whole(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "two words"), (3, "a b c d")], "item_id long, text string")
+    texts = ["Tell me: who wrote Hamlet", "Hamlet, who wrote", "two words", "x a b c d", "a b c", "who wrote"]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(0, 1), (3, 3)}
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark, least_words=2).collect()} == {(0, 1), (3, 3), (2, 2)}
+    assert {r.doc_id for r in without_contaminated(docs, benchmark).collect()} == {1, 2, 4, 5}
+
+
+def test_leaks_equal_a_plain_search_though_items_share_a_phrase(spark):
+    phrase = words(40, 12)
+    items = {i: phrase + words(200 + i, 4 + 3 * i) for i in range(12)}
+    rng, texts = random.Random(41), {}
+    for i in range(60):
+        part = items[i % 12]
+        texts[i] = words(300 + i, 20) + part[: rng.randint(len(part) // 2, len(part))] + words(400 + i, 20)
+    texts[60] = phrase * 3
+
+    def shingles(w):
+        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    expected = {}
+    for d, text in texts.items():
+        for i, item in items.items():
+            share = len(shingles(text) & shingles(item)) / len(shingles(item))
+            if share >= 0.8:
+                expected[d, i] = round(share, 9)
+    docs = spark.createDataFrame([(d, " ".join(w), "en", "a", "x") for d, w in texts.items()], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = contaminated(docs, benchmark)
+    assert {(r.doc_id, r.item_id): round(r.containment, 9) for r in found.collect()} == expected and len(expected) > 10
+    in_sketch = _item_shingles(benchmark, 0.8, 5, 3).where("in_sketch").groupBy("shingle").count()
+    assert in_sketch.agg(F.max("count")).first()[0] < 12  # an item with enough words of its own leaves the phrase out
+
+
 def cut_plainly(texts: dict[int, str], n: int) -> dict[int, tuple]:
     seen, out = set(), {}
     for doc_id in sorted(texts):
