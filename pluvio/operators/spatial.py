@@ -134,12 +134,35 @@ def neighbor_disagreement(daily: DataFrame, nearest: DataFrame) -> DataFrame:
 
 def grid_daily_totals(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Station daily totals summed per 0.1-degree cell and local day."""
-    pos = _positions(stations).select(
-        F.col("id").alias("station_id"),
-        F.floor(F.col("latitude") * 10).cast("int").alias("cell_lat"),
-        F.floor(F.col("longitude") * 10).cast("int").alias("cell_lon"),
+    return _totals_by_cell(daily.join(_positions(stations).withColumnRenamed("id", "station_id"), "station_id"))
+
+
+def totals_by_place_of_time(daily: DataFrame, history: DataFrame) -> DataFrame:
+    """Daily totals per 0.1-degree cell, each station counted where it stood on that day.
+
+    ``history`` has the versions of a station (id, valid_from, latitude, longitude).  Its first known
+    place also holds for the days before.  Versions that differ in name alone are one place, so a day
+    meets few of them in the join.  While its place is unknown, a station is left out.
+    """
+    by_date = Window.partitionBy("id").orderBy("valid_from")
+    place = F.struct("latitude", "longitude")
+    places = (
+        history.withColumn("before", F.lag(place).over(by_date))
+        .where(F.col("before").isNull() | (F.col("before") != place))
+        .select(
+            F.col("id").alias("station_id"), "latitude", "longitude",
+            F.when(F.col("before").isNotNull(), F.col("valid_from")).alias("since"),
+            F.lead("valid_from").over(by_date).alias("until"),
+        )
+        .where("latitude is not null and longitude is not null")
     )
-    g = daily.join(pos, "station_id").groupBy("cell_lat", "cell_lon", "local_date").agg(
+    then = F.expr("(since is null or local_date >= since) and (until is null or local_date < until)")
+    return _totals_by_cell(daily.join(places, "station_id").where(then))
+
+
+def _totals_by_cell(placed: DataFrame) -> DataFrame:
+    cell = [F.floor(F.col(c) * 10).cast("int").alias(name) for c, name in (("latitude", "cell_lat"), ("longitude", "cell_lon"))]
+    g = placed.groupBy(*cell, "local_date").agg(
         F.count(F.lit(1)).cast("int").alias("n_stations"), F.sum("total_value").alias("total_value")
     )
     return g.withColumn("mean_value", F.col("total_value") / F.col("n_stations"))

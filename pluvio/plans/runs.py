@@ -16,6 +16,7 @@ from pluvio.functions.calendar import LOCAL, parse_date
 from pluvio.operators import alerts as A
 from pluvio.operators import surface as S
 from pluvio.operators.rollups import daily_totals, totals_in_zone
+from pluvio.operators.spatial import totals_by_place_of_time as by_place
 from pluvio.plans import baseline as B
 from pluvio.plans import corrections as C
 from pluvio.plans import daily as D
@@ -235,6 +236,12 @@ def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, path, U.STATION_HISTORY)
 
 
+def totals_by_place_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rainfall per map cell and day, with moved stations at the place of each day."""
+    daily = daily_totals(TableFolder(spark, tables_dir).readings())
+    return by_place(daily, station_history(spark, tables_dir))
+
+
 def rebuild_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
     """Hourly, daily and monthly totals in the local time of ``zone``, stored by level."""
     path = scratch_folder(spark, "totals-in-zone")
