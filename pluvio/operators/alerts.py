@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
@@ -59,21 +59,21 @@ def exceedances_for_date(hourly: DataFrame, date, cal: LocalCalendar = LOCAL) ->
     return totals.select("station_id", "total_value", average.alias("avg_value")).where(F.col("total_value") > F.col("avg_value"))
 
 
-def rank_alerts(alerts: DataFrame) -> DataFrame:
-    """1-based position by total descending, then station id (binary order).
+def rank_alerts(alerts: DataFrame, *by: str) -> DataFrame:
+    """1-based position by total descending, then station id (binary order), among equal ``by``.
 
     Only the counts of the distinct totals are added up in one place; the stations are
     numbered within their total.  The alerts are stored first, as they are read twice.
     """
     checkpoint_root(alerts.sparkSession)
     alerts = alerts.checkpoint()
-    higher = Window.orderBy(F.col("total_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = alerts.groupBy("total_value").agg(F.count(F.lit(1)).alias("n"))
-    before = counts.select("total_value", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_before"))
-    within = F.row_number().over(Window.partitionBy("total_value").orderBy("station_id"))
+    higher = Window.partitionBy(*by).orderBy(F.col("total_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = alerts.groupBy(*by, "total_value").agg(F.count(F.lit(1)).alias("n"))
+    before = counts.select(*by, "total_value", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_before"))
+    within = F.row_number().over(Window.partitionBy(*by, "total_value").orderBy("station_id"))
     return (
         alerts.withColumn("within", within)
-        .join(before, "total_value")
+        .join(before, [*by, "total_value"])
         .withColumn("alert_rank", (F.col("n_before") + F.col("within")).cast("int"))
         .drop("within", "n_before")
     )
@@ -263,7 +263,8 @@ def alert_lines(alerts: DataFrame) -> DataFrame:
         F.lit("Station ID: "), sid, F.lit("; Location: "), loc,
         F.lit("; Cumulative Rainfall: "), total, F.lit("mm; Historical Monthly Avg: "), avg, F.lit("mm;"),
     )
-    return alerts.select("station_id", "alert_rank", block.alias("block"), line.alias("line"))
+    dated = [c for c in alerts.columns if c == "processed_date"]
+    return alerts.select("station_id", "alert_rank", block.alias("block"), line.alias("line"), *dated)
 
 
 def html_escape(text):
@@ -280,19 +281,31 @@ def alert_digest(lines: DataFrame, date) -> DataFrame:
     The message is one value by definition, so the blocks of the month are gathered into
     one group; the group has at most one block per registered station.
     """
-    label = month_label(date)
+    return _digests(lines, F.lit(month_label(date)))
+
+
+def alert_digests(alerts: DataFrame) -> DataFrame:
+    """The message of every ``processed_date`` that has alerts."""
+    day = F.col("processed_date")
+    name = F.element_at(F.array(*map(F.lit, MONTH_NAMES)), F.month(day))
+    return _digests(alert_lines(alerts), F.concat(name, F.lit(", "), F.lpad(F.year(day).cast("string"), 4, "0")), "processed_date")
+
+
+def _digests(lines: DataFrame, label: Column, *by: str) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("alert_rank", "block")))
-    g = lines.groupBy(F.lit(label).alias("month_label")).agg(
+    g = lines.groupBy(label.alias("month_label"), *by).agg(
         F.array_join(F.transform(ordered, lambda x: x["block"]), "\n").alias("blocks"),
         F.count(F.lit(1)).cast("int").alias("n_alerts"),
     )
-    message = F.concat(F.lit(MESSAGE_PREFIX + label + ":\n\n"), F.col("blocks"))
+    label = F.col("month_label")
+    message = F.concat(F.lit(MESSAGE_PREFIX), label, F.lit(":\n\n"), F.col("blocks"))
     return g.select(
         "month_label",
-        F.lit(SUBJECT_PREFIX + label).alias("subject"),
+        F.concat(F.lit(SUBJECT_PREFIX), label).alias("subject"),
         message.alias("message"),
         html_escape(message).alias("html"),
         "n_alerts",
+        *by,
     )
 
 

@@ -20,8 +20,12 @@ from pluvio.plans.warehouse import Warehouse
 def snapshot_rows(hourly: DataFrame, now: dt.datetime, cal) -> DataFrame:
     """Snapshot rows as of ``now``: months before the start of ``now``'s local month."""
     cutoff, _ = cal.month_bounds(cal.date_of(now))
-    base = seasonal_baseline(monthly_totals(hourly, cutoff, cal))
-    return base.select(
+    return snapshot_of_months(monthly_totals(hourly, cutoff, cal), now)
+
+
+def snapshot_of_months(monthly: DataFrame, now: dt.datetime) -> DataFrame:
+    """Snapshot rows from the totals of completed months."""
+    return seasonal_baseline(monthly).select(
         "station_id",
         F.col("month").cast("int").alias("month"),
         F.col("avg_value").cast("decimal(38,18)").alias("avg_value"),

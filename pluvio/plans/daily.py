@@ -15,6 +15,7 @@ from pluvio.functions.calendar import parse_date
 from pluvio.operators.alerts import alert_digest, alert_from_snapshot, alert_lines
 from pluvio.plans.baseline import refresh_baseline
 from pluvio.plans.hourly import backfill
+from pluvio.plans.replay import Run, load_runs
 from pluvio.plans.warehouse import Warehouse
 
 ALERT_COLUMNS = ["station_id", "location", "total_value", "avg_value", "alert_rank"]
@@ -50,12 +51,11 @@ def snapshot_in_force(wh: Warehouse, processed_date) -> None:
 
 
 def daily_alert_replay(wh: Warehouse, pages: DataFrame, start, end) -> DataFrame:
-    """Run the daily job for every date of ``[start, end]`` in order; all alerts kept."""
+    """The daily runs of every date of ``[start, end]`` in order; all alerts kept."""
     s, e = parse_date(start), parse_date(end)
-    d = s
-    while d <= e:
-        daily_increment(wh, pages, d)
-        d += dt.timedelta(days=1)
+    dates = [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
+    if dates:
+        load_runs(wh, pages, [Run(d, d, default_clock(wh, d), daily=True) for d in dates])
     return wh.alerts().where(F.col("processed_date").between(F.lit(s), F.lit(e))).select("processed_date", *ALERT_COLUMNS)
 
 
@@ -73,12 +73,12 @@ def process_requests(wh: Warehouse, requests: DataFrame, pages: DataFrame) -> Da
 
     What each run read, refused and added is stored as one row of ``run_totals``.
 
-    The request queue is a small control table; it is read to the driver to run its
-    entries one after another, each entry being distributed Spark work.
+    The request queue is a small control table; it is read to the driver to plan its runs,
+    which are then worked out together as distributed Spark work.
     """
     queue = requests.dropDuplicates().orderBy("requested_at", "request_id").collect()
     spark = requests.sparkSession
-    report = []
+    report, runs = [], []
     for req in queue:
         start = _parse_or_none(req["start_date"])
         end = start if req["kind"] == "daily" else _parse_or_none(req["end_date"])
@@ -88,13 +88,9 @@ def process_requests(wh: Warehouse, requests: DataFrame, pages: DataFrame) -> Da
         if start > end:
             report.append((req["request_id"], req["kind"], "empty", 0, None, None))
             continue
-        clock = req["requested_at"]
-        wh.take_figures()
-        if req["kind"] == "daily":
-            daily_increment(wh, pages, start, clock)
-        else:
-            backfill(wh, pages, start, end, clock)
-        wh.append_run_totals(req["request_id"], wh.take_figures())
+        runs.append(Run(start, end, req["requested_at"], req["kind"] == "daily", req["request_id"]))
         report.append((req["request_id"], req["kind"], "done", (end - start).days + 1, start, end))
+    if runs:
+        wh.append_run_totals(load_runs(wh, pages, runs))
     schema = "request_id bigint, kind string, status string, n_dates int, first_date date, last_date date"
     return spark.createDataFrame(report, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar, parse_date
@@ -20,22 +20,25 @@ from pluvio.plans.ingest import ingest_range
 from pluvio.plans.warehouse import Warehouse
 
 
+def int_total(total: Column) -> Column:
+    """``total``, or an error where the hourly table can't hold it."""
+    return F.when(
+        (total < F.lit(INT_MIN)) | (total > F.lit(INT_MAX)),
+        F.raise_error(F.lit("hourly total outside the INT range; nothing was written")),
+    ).otherwise(total)
+
+
 def merged_hourly(fresh: DataFrame, stored: DataFrame, now: dt.datetime, cal: LocalCalendar = LOCAL) -> DataFrame:
     """The ``stored`` hourly rows after merging ``fresh`` totals (lazy)."""
     new = fresh.select("station_id", "timestamp_hour", F.col("value").alias("new_value"))
     old = stored.select("station_id", "timestamp_hour", F.col("value").alias("old_value"), "updated_at")
     m = new.join(old, ["station_id", "timestamp_hour"], "full_outer")
-    guarded = F.when(
-        (F.col("new_value") < F.lit(INT_MIN)) | (F.col("new_value") > F.lit(INT_MAX)),
-        F.raise_error(F.lit("hourly total outside the INT range; nothing was written")),
-    ).otherwise(F.col("new_value"))
     return m.select(
         "station_id",
-        F.coalesce(guarded.cast("int"), F.col("old_value")).alias("value"),
+        F.coalesce(int_total(F.col("new_value")).cast("int"), F.col("old_value")).alias("value"),
         "timestamp_hour",
         F.coalesce(F.col("updated_at"), F.lit(now).cast("timestamp")).alias("updated_at"),
         cal.local_date("timestamp_hour").alias("local_date"),
-        F.col("updated_at").isNull().alias("is_new"),
     )
 
 

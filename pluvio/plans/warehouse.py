@@ -36,7 +36,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,23 +115,6 @@ class Warehouse:
         self.root = root
         self.cal = cal
         self.seed = seed
-        self.figures: list[Observation] = []
-
-    # ---- figures of a run --------------------------------------------------
-    def counted(self, rows: DataFrame, **figures: Column) -> DataFrame:
-        """``rows`` with aggregates that Spark works out while it stores them.
-
-        They belong directly before a write, after any shuffle, so that no row counts twice
-        when a task of an earlier stage has to run again.
-        """
-        seen = Observation()
-        self.figures.append(seen)
-        return rows.observe(seen, *(column.alias(name) for name, column in figures.items()))
-
-    def take_figures(self) -> dict[str, object]:
-        """The figures of all writes since the last call."""
-        seen, self.figures = self.figures, []
-        return {name: value for one in seen for name, value in one.get.items()}
 
     # ---- locations ---------------------------------------------------------
     def path(self, table: str) -> str:
@@ -242,13 +225,12 @@ class Warehouse:
         # keeps each file sorted for row-group skipping.
         return rows.repartitionByRange("local_date", "station_id").sortWithinPartitions("local_date", "station_id")
 
-    def _replace_dates(self, rows: DataFrame, table: str, schema: T.StructType, part: str, dates: list, **figures: Column) -> None:
+    def _replace_dates(self, rows: DataFrame, table: str, schema: T.StructType, part: str, dates: list) -> None:
         """Replace the partitions of ``dates``, also those for which there is no new row."""
         marks = self.spark.createDataFrame([(d,) for d in dates], T.StructType([schema[part]]))
         dealt = rows.select(*schema.fieldNames()).unionByName(marks, allowMissingColumns=True).repartition(part)
         (
-            (self.counted(dealt, **figures) if figures else dealt)
-            .write.mode("overwrite")
+            dealt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(table))
@@ -258,8 +240,7 @@ class Warehouse:
         """Append readings (columns of READINGS plus ``local_date``)."""
         after = F.lit(max(self._rewritten_dates().values(), default=0)).alias("after")
         by_date = self._by_date(rows.select(*S.READINGS.fieldNames(), after, "local_date"))
-        counted = self.counted(by_date, n_new_readings=F.count(F.lit(1)))
-        counted.write.mode("append").partitionBy("after", "local_date").parquet(self.path("readings"))
+        by_date.write.mode("append").partitionBy("after", "local_date").parquet(self.path("readings"))
 
     def overwrite_reading_dates(self, rows: DataFrame, emptied: list = ()) -> None:
         """Replace the live readings of the dates in ``rows`` or ``emptied``; others stay untouched.
@@ -281,33 +262,23 @@ class Warehouse:
         self._by_date(rows).write.mode("append").partitionBy("local_date").parquet(self.path("decimal_readings"))
 
     def append_stations(self, rows: DataFrame) -> None:
-        counted = self.counted(rows.select(*S.STATIONS.fieldNames()), n_new_stations=F.count(F.lit(1)))
-        counted.write.mode("append").parquet(self.path("stations"))
+        rows.select(*S.STATIONS.fieldNames()).write.mode("append").parquet(self.path("stations"))
 
     def overwrite_hourly_dates(self, rows: DataFrame) -> None:
-        """Replace the hourly rows of the dates present in ``rows``; others stay untouched.
-
-        Where ``rows`` tell by ``is_new`` which hours had no row before, these are counted.
-        """
-        columns = [*S.HOURLY.fieldNames(), "local_date"]
-        if "is_new" in rows.columns:
-            by_date = self.counted(self._by_date(rows.select(*columns, "is_new")), n_new_hours=F.count_if("is_new")).drop("is_new")
-        else:
-            by_date = self._by_date(rows.select(*columns))
-        write_run(by_date, self.path("hourly"), "local_date")
+        """Replace the hourly rows of the dates present in ``rows``; others stay untouched."""
+        write_run(self._by_date(rows.select(*S.HOURLY.fieldNames(), "local_date")), self.path("hourly"), "local_date")
 
     def replace_baseline(self, rows: DataFrame) -> None:
         write_run(rows.select(*S.BASELINE.fieldNames()), self.path("baseline"))
 
     def overwrite_alerts(self, rows: DataFrame, dates: list) -> None:
-        self._replace_dates(rows, "alerts", ALERTS, "processed_date", dates, n_alerts=F.count("station_id"))
+        self._replace_dates(rows, "alerts", ALERTS, "processed_date", dates)
 
     def overwrite_outbox(self, rows: DataFrame, dates: list) -> None:
         self._replace_dates(rows, "outbox", OUTBOX, "processed_date", dates)
 
-    def append_run_totals(self, request_id: int, figures: dict[str, object]) -> None:
-        row = {name: figures.get(name) for name in RUN_TOTALS.fieldNames()} | {"request_id": request_id}
-        self.spark.createDataFrame([row], RUN_TOTALS).write.mode("append").parquet(self.path("run_totals"))
+    def append_run_totals(self, rows: DataFrame) -> None:
+        rows.select(*RUN_TOTALS.fieldNames()).write.mode("append").parquet(self.path("run_totals"))
 
     def overwrite_quarantine(self, rows: DataFrame, dates: list) -> None:
         self._replace_dates(rows, "quarantine", QUARANTINE, "request_date", dates)

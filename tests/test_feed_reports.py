@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import UTC, local, page, pages_rows, reading, station, write_folder
+from compare import spark_rows
 from pluvio.operators.spatial import storm_clusters
 from pluvio.plans import reports, runs
+from pluvio.plans.daily import daily_increment, snapshot_in_force
+from pluvio.plans.hourly import backfill
+from pluvio.plans.replay import Run, load_runs
 from pluvio.sources.tables import STATIONS
 
 DAY, NEXT = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
@@ -101,3 +105,36 @@ def test_storm_cells_are_linked_by_chains(spark):
     for r in storm_clusters(hours, stations).collect():
         cells.setdefault((r.timestamp_hour, r.cluster_id), set()).add(r.station_id)
     assert sorted(map(sorted, cells.values())) == [["A"], ["A", "B", "C"], ["C"], ["D"]]
+
+
+def test_runs_worked_out_together_equal_runs_in_order(spark, tmp_folder):
+    # The second day's page also brings a late reading of the first, whose hours only a later run sums up.
+    may31, day3 = dt.date(2024, 5, 31), dt.date(2024, 6, 3)
+    bodies = {
+        may31: page([station("K1", "Alpha")], [reading("2024-05-31T08:00:00+08:00", ("K1", 9))]),
+        DAY: page([station("K1", "Other")], [reading("2024-06-01T08:00:00+08:00", ("K1", 2), ("K2", 1))]),
+        NEXT: page([station("K2", "Beta")], [reading("2024-06-01T08:05:00+08:00", ("K1", 7)), reading("2024-06-02T09:00:00+08:00", ("K1", 3), ("K2", 8))]),
+        day3: page([], [reading("2024-06-03T09:00:00+08:00", ("K1", 1), ("K2", 1), ("K3", 5))]),
+    }
+    pages = [row for i, (d, body) in enumerate(bodies.items()) for row in pages_rows([body], request_date=d, start_id=i)]
+    past = [(k, v, local(y, m, 1, 1), SEEDED) for k in ("K1", "K2") for y, m, v in ((2023, 6, 4), (2023, 5, 1), (2024, 6, 1))]
+    folder = write_folder(
+        spark, tmp_folder, gauge_pages=pages, gauge_hourly=past, gauge_readings=[("K1", 5, local(2024, 6, 1, 1, 10), SEEDED)]
+    )
+    asked = [(DAY, DAY, True), (NEXT, NEXT, True), (may31, DAY, False), (day3, day3, True), (NEXT, NEXT, True), (DAY, DAY, True)]
+    planned = [Run(s, e, dt.datetime(2024, 6, 5 + i, tzinfo=UTC), daily, i) for i, (s, e, daily) in enumerate(asked)]
+    together, _ = runs.open_warehouse(spark, folder, "together")
+    single, tables = runs.open_warehouse(spark, folder, "single")
+    for wh in (together, single):
+        snapshot_in_force(wh, DAY)
+    totals = load_runs(together, tables.pages(), planned)
+    n_alerts = []
+    for run in planned:
+        if run.daily:
+            n_alerts.append(daily_increment(single, tables.pages(), run.start, run.clock).count())
+        else:
+            backfill(single, tables.pages(), run.start, run.end, run.clock)
+            n_alerts.append(None)
+    for table in ("readings", "stations", "hourly", "baseline", "alerts", "outbox", "quarantine"):
+        assert spark_rows(getattr(together, table)()) == spark_rows(getattr(single, table)()), table
+    assert [r.n_alerts for r in totals.orderBy("run").collect()] == n_alerts and sum(filter(None, n_alerts)) > 3
