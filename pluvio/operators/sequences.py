@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, LocalCalendar, floor_div
+from pluvio.operators.dealing import deal
 
 DEFAULT_BUCKET = MICROS_PER_DAY
 SLOTS_PER_DAY = 288
@@ -145,22 +146,21 @@ def max_rolling_intensity(readings: DataFrame, width_minutes: int = 60, cal: Loc
 
     Windows are partitioned by (station, local day).  Rows from the following days that a
     window can reach are copied into the day as look-ahead rows, so each partition holds
-    about one day of one station, never a whole history.
+    about one day of one station, never a whole history.  A sum is the difference of two running
+    totals, so its cost does not depend on how many readings the width holds.
     """
     width_us = width_minutes * MICROS_PER_MINUTE
-    ahead_days = -(-width_us // MICROS_PER_DAY)
-    base = readings.select("station_id", "timestamp", "value", cal.local_date("timestamp").alias("local_date"))
-    own = base.withColumn("part_date", F.col("local_date")).withColumn("own", F.lit(True))
-    ahead = (
-        base.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(int(ahead_days)))))
-        .withColumn("part_date", F.date_sub("local_date", F.col("k")))
-        .where(F.unix_micros("timestamp") < F.unix_micros(cal.date_start(F.date_add("part_date", 1))) + F.lit(width_us))
-        .drop("k")
-        .withColumn("own", F.lit(False))
+    # A day needs the readings that one of its windows can reach: those less than a width after it.
+    reached_from = cal.local_date(F.timestamp_micros(F.unix_micros("timestamp") - F.lit(width_us)))
+    rows = readings.select(
+        "station_id", "timestamp", F.unix_micros("timestamp").alias("_us"), F.col("value").cast("long").alias("value"),
+        F.explode(F.sequence(reached_from, cal.local_date("timestamp"))).alias("local_date"),
     )
-    rows = own.unionByName(ahead).withColumn("_us", F.unix_micros("timestamp"))
-    w = Window.partitionBy("station_id", "part_date").orderBy("_us").rangeBetween(0, width_us - 1)
-    sums = rows.withColumn("win", F.sum(F.col("value").cast("long")).over(w)).where("own")
+    w = Window.partitionBy("station_id", "local_date").orderBy("_us")
+    until = F.sum("value").over(w.rangeBetween(Window.unboundedPreceding, width_us - 1))
+    before = F.sum("value").over(w.rangeBetween(Window.unboundedPreceding, -1))
+    sums = deal(rows, readings, "station_id", "local_date").withColumn("win", until - F.coalesce(before, F.lit(0)))
+    sums = sums.where(cal.local_date("timestamp") == F.col("local_date"))
     best = sums.groupBy("station_id", "local_date").agg(F.min(F.struct((-F.col("win")).alias("neg"), "timestamp")).alias("b"))
     return best.select("station_id", "local_date", (-F.col("b.neg")).alias("max_sum"), F.col("b.timestamp").alias("window_start"))
 

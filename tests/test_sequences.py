@@ -48,3 +48,13 @@ def test_rolling_window_crosses_midnight(spark):
     df = spark.createDataFrame(rows, READINGS)
     got = {r.local_date.isoformat(): r.max_sum for r in S.max_rolling_intensity(df, 60).collect()}
     assert got == {"2024-06-01": 6, "2024-06-02": 5}
+
+
+def test_rolling_sums_only_add_readings(spark, capsys):
+    # A frame that also loses readings is summed up anew for each row, which takes too long for a busy gauge.
+    rows = _frame(spark, [("A", 0, 1), ("A", 30, 2), ("A", 60, 4), ("A", 61, 1)])
+    best = S.max_rolling_intensity(rows, 60)
+    assert [(r.max_sum, r.window_start.minute) for r in best.collect()] == [(7, 30)]
+    best.explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "RangeFrame, currentrow" not in plan
