@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, MICROS_PER_HOUR, LocalCalendar
+from pluvio.operators.dealing import deal
 
 EULER_GAMMA = 0.5772156649
 
@@ -38,12 +39,12 @@ def yearly_maxima(
         year.alias("own_year"), F.explode(years).alias("year"),
     )
     ahead = Window.partitionBy("station_id", "year").orderBy("at")
-    spells = rows.select("*", *(
+    hour = F.floor(F.col("at") / MICROS_PER_HOUR)
+    spells = deal(rows, hourly, "station_id", "year").select("*", F.lag(hour).over(ahead).alias("hour_before"), *(
         F.sum("value").over(ahead.rangeBetween(0, d * MICROS_PER_HOUR - 1)).alias(f"total_{d}") for d in durations
     )).where("own_year = year")
-    hour = F.floor(F.col("at") / MICROS_PER_HOUR)
     heaviest = spells.groupBy("station_id", "year").agg(
-        F.count_distinct(hour).alias("n_hours"),
+        F.count_if(F.col("hour_before").isNull() | (F.col("hour_before") < hour)).alias("n_hours"),
         *(F.max(F.struct(f"total_{d}", (-F.col("at")).alias("latest"))).alias(f"most_{d}") for d in durations),
     )
     in_year = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31))) * 24
