@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.calendar import LOCAL, LocalCalendar
+from pluvio.operators.dealing import deal
 
 
 def neighbour_ratios(hourly: DataFrame, nearest: DataFrame, cal: LocalCalendar = LOCAL) -> DataFrame:
@@ -19,20 +20,21 @@ def neighbour_ratios(hourly: DataFrame, nearest: DataFrame, cal: LocalCalendar =
     side had no rain are left out.  Each row is sent to the stations it is a neighbour of, so one
     grouping by station and hour brings the values of all sides together.
     """
-    rows = hourly.select("station_id", "timestamp_hour", F.col("value").cast("long").alias("value"))
+    month = cal.month_start_date(cal.local_date("timestamp_hour")).alias("month_start")
+    rows = deal(hourly.select("station_id", "timestamp_hour", month, F.col("value").cast("long").alias("value")), hourly, "station_id")
     sides = nearest.groupBy("id").agg(F.count(F.lit(1)).alias("n_sides"))
     own = rows.join(sides, F.col("station_id") == F.col("id")).select(
-        "id", "timestamp_hour", F.col("value").alias("own"), F.lit(None).cast("long").alias("other"), "n_sides"
+        "id", "month_start", "timestamp_hour", F.col("value").alias("own"), F.lit(None).cast("long").alias("other"), "n_sides"
     )
     others = rows.join(nearest.select("id", "neighbor_id"), F.col("station_id") == F.col("neighbor_id")).select(
-        "id", "timestamp_hour", F.lit(None).cast("long").alias("own"), F.col("value").alias("other"), F.lit(None).cast("long").alias("n_sides")
+        "id", "month_start", "timestamp_hour", F.lit(None).cast("long").alias("own"), F.col("value").alias("other"), F.lit(None).cast("long").alias("n_sides")
     )
     hours = (
-        own.unionByName(others).groupBy("id", "timestamp_hour")
+        deal(own.unionByName(others), hourly, "id", "month_start").groupBy("id", "month_start", "timestamp_hour")
         .agg(F.sum("own").alias("own"), F.sum("other").alias("other"), F.count("other").alias("n_others"), F.max("n_sides").alias("n_sides"))
         .where(F.col("own").isNotNull() & (F.col("n_others") == F.col("n_sides")))
     )
-    months = hours.groupBy("id", cal.month_start_date(cal.local_date("timestamp_hour")).alias("month_start")).agg(
+    months = hours.groupBy("id", "month_start").agg(
         F.sum("own").alias("own"), F.sum("other").alias("other"), F.max("n_sides").alias("n_sides")
     )
     # One division of whole numbers, so that equal ratios are equal to the last bit.
