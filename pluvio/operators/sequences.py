@@ -29,7 +29,7 @@ def _bucket(ts: str, bucket_us: int):
 def with_previous(df: DataFrame, key: str, ts: str, cols: list[str] = (), bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<c>``: the previous row of the same key in time order."""
     cols = list(cols)
-    d = df.withColumn("_b", _bucket(ts, bucket_us))
+    d = deal(df.withColumn("_b", _bucket(ts, bucket_us)), df, key, "_b")
     w = Window.partitionBy(key, "_b").orderBy(ts)
     for c in [ts] + cols:
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
