@@ -36,9 +36,7 @@ def _read(sample: list[tuple[str, str]]) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).alias("bytes"))
     if not sample:
         return unknown
-    languages = sorted({lang for lang, _ in sample})
-    labels = np.array([languages.index(lang) for lang, _ in sample])
-    weights = train([text.encode("utf-8", "replace") for _, text in sample], labels, len(languages))
+    languages, weights = _taught(sample)
 
     @F.pandas_udf("lang string, score double, bytes map<string,long>")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -54,25 +52,35 @@ def _read(sample: list[tuple[str, str]]) -> Column:
     return F.when(lettered, read).otherwise(unknown)
 
 
+def _taught(sample: list[tuple[str, str]]) -> tuple[list[str], dict[str, np.ndarray]]:
+    """The languages of the sample, and the weights of a network that tells them apart."""
+    languages = sorted({lang for lang, _ in sample})
+    labels = np.array([languages.index(lang) for lang, _ in sample])
+    return languages, train([text.encode("utf-8", "replace") for _, text in sample], labels, len(languages))
+
+
 def in_known_language(docs: DataFrame, labelled: DataFrame, texts_per_language: int = 256) -> DataFrame:
     """``docs`` without texts that have no letter or look like no language that is labelled.
 
     A text must be about as usual for the language that it resembles most as labelled texts are that
-    were kept out when the language was learnt.
+    were kept out when the language was learnt.  One pass names the language and judges the text,
+    so a task needs one Python worker only.
     """
     sample = _sample(labelled, texts_per_language)
+    if not sample:
+        return docs.limit(0)
+    languages, weights = _taught(sample)
     texts: dict[str, list[bytes]] = {}
     for lang, text in sample:
         texts.setdefault(lang, []).append(text.encode("utf-8", "replace"))
     learnt = {lang: learn(known) for lang, known in texts.items()}
 
     @F.pandas_udf("boolean")
-    def familiar(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        return pd.Series([lang in learnt and is_familiar(text, learnt[lang]) for text, lang in zip(texts, langs)], dtype=bool)
+    def familiar(texts: pd.Series) -> pd.Series:
+        nearest = pool(weights, texts.tolist())[0].argmax(axis=1)
+        return pd.Series([is_familiar(text, learnt[languages[i]]) for text, i in zip(texts, nearest)], dtype=bool)
 
-    judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text", _read(sample)["lang"].alias("lang"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return judged.where((F.col("lang") != UNKNOWN) & familiar(text, "lang")).select("row.*")
+    return docs.where(F.col("text").rlike(r"\p{L}")).where(familiar(F.coalesce("text", F.lit("")).cast("binary")))
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> list[tuple[str, str]]:
