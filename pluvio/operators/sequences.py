@@ -95,34 +95,38 @@ def spans_as_events(spans: DataFrame) -> DataFrame:
 
 
 def reading_spans(readings: DataFrame, gap_minutes: int, bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
-    """Readings of a station grouped into spans without an interval longer than the gap."""
-    rows = readings.select("station_id", "timestamp", "value")
-    p = with_previous(rows, "station_id", "timestamp", [], bucket_us)
-    diff = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    starts = F.col("prev_timestamp").isNull() | (diff > F.lit(gap_minutes * MICROS_PER_MINUTE))
-    p = p.withColumn("_start", F.when(starts, F.col("timestamp")))
-    r = carry_forward(p, "station_id", "timestamp", "_start", "span_start")
-    return r.groupBy("station_id", "span_start").agg(
+    """Readings of a station grouped into spans without an interval longer than the gap.
+
+    Readings less than a gap apart are summed up by time slot first, as no slot is wider than the gap.  So
+    only slots are put in order, and a task needs no memory for single readings.
+    """
+    slot_us = max(gap_minutes * MICROS_PER_MINUTE, 0) + 1
+    rows = readings.select("station_id", "timestamp", "value", _bucket("timestamp", bucket_us).alias("_b"))
+    slots = deal(rows, readings, "station_id", "_b").groupBy("station_id", "_b", _bucket("timestamp", slot_us).alias("_slot")).agg(
+        F.min("timestamp").alias("span_start"),
         F.max("timestamp").alias("span_end"),
         F.count(F.lit(1)).alias("n_readings"),
         F.sum(F.col("value").cast("long")).alias("total_value"),
         F.max("value").alias("peak_value"),
     )
+    return merge_spans(merge_spans(slots, gap_minutes, "_b"), gap_minutes)
 
 
-def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+def merge_spans(spans: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
     """The spans of all readings from those of separate parts of them, in any order.
 
-    Spans that overlap, or lie no further apart than the gap, become one.
+    Spans that overlap, or lie no further apart than the gap, become one; with ``within``, only those
+    that are equal in these columns.
     """
-    in_order = Window.partitionBy("station_id").orderBy("span_start", "span_end")
+    part = ["station_id", *within]
+    in_order = Window.partitionBy(*part).orderBy("span_start", "span_end")
     ended = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.unix_micros("span_start") - F.unix_micros("ended") > F.lit(gap_minutes * MICROS_PER_MINUTE)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("ended", ended)
         .withColumn("span", F.count_if(F.col("ended").isNull() | apart).over(so_far))
-        .groupBy("station_id", "span")
+        .groupBy(*part, "span")
         .agg(
             F.min("span_start").alias("span_start"),
             F.max("span_end").alias("span_end"),
@@ -130,7 +134,7 @@ def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
             F.sum("total_value").alias("total_value"),
             F.max("peak_value").alias("peak_value"),
         )
-        .drop("span")
+        .drop("span", *within)
     )
 
 

@@ -58,3 +58,14 @@ def test_rolling_sums_only_add_readings(spark, capsys):
     best.explain()
     plan = capsys.readouterr().out
     assert "unboundedpreceding" in plan and "RangeFrame, currentrow" not in plan
+
+
+def test_spans_put_time_slots_in_order_not_readings(spark, monkeypatch):
+    # Two hours with a reading every second, and one reading five hours later.
+    seconds = [*range(7200), 25200]
+    rows = spark.createDataFrame([("K1", 1, BASE + dt.timedelta(seconds=s), None) for s in seconds], READINGS)
+    ordered, merge = [], S.merge_spans
+    monkeypatch.setattr(S, "merge_spans", lambda spans, *how: ordered.append(spans.count()) or merge(spans, *how))
+    got = [(r.span_end - r.span_start, r.n_readings, r.total_value) for r in S.reading_spans(rows, 60).orderBy("span_start").collect()]
+    assert got == [(dt.timedelta(seconds=7199), 7200, 7200), (dt.timedelta(0), 1, 1)]
+    assert ordered and max(ordered) <= 4
