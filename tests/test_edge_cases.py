@@ -13,7 +13,7 @@ from pluvio.plans import hourly as H
 from pluvio.plans import ingest as I
 from pluvio.plans.warehouse import Warehouse
 from pluvio.sources.requests import date_spine
-from pluvio.sources.tables import HOURLY, REQUESTS, STATIONS, TableFolder
+from pluvio.sources.tables import HOURLY, READINGS, REQUESTS, STATIONS, TableFolder
 
 
 def test_rounding_half_away_from_zero(spark):
@@ -150,3 +150,18 @@ def test_daily_rollup_sums_after_rounding(spark):
 
     df = spark.createDataFrame(rows, READINGS)
     assert [r.total_value for r in R.daily_totals(df).collect()] == [0]
+
+
+def _steps(rows) -> str:
+    """The physical plan of ``rows`` as text."""
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_refused_units_are_left_out_before_entries_are_unnested(spark, tmp_folder):
+    good = page([station("K1", "a")], [reading("2024-06-01T00:00:00+08:00", ("K1", 1), ("K2", 2))])
+    bad = page([station("K1", "a")], [reading("2024-06-01T00:00:00+08:00", ("K1", None), ("K3", 3))])
+    folder = write_folder(spark, tmp_folder, gauge_pages=pages_rows([good]) + pages_rows([bad], region="R2", start_id=1))
+    accepted = I.page_batch(TableFolder(spark, folder).pages()).accepted_readings()
+    assert sorted((r.region, r.station_id, r.value) for r in accepted.collect()) == [("R1", "K1", 1), ("R1", "K2", 2)]
+    plan = _steps(accepted)
+    assert plan.index("Generate") < plan.index("Join")  # a plan lists its last step first
