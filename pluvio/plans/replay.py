@@ -22,7 +22,7 @@ from pluvio.plans.baseline import snapshot_of_months
 from pluvio.plans.hourly import int_total
 from pluvio.plans.warehouse import Warehouse
 from pluvio.session import checkpoint_root
-from pluvio.sources.pages import page_totals
+from pluvio.sources.pages import page_totals, reading_times
 
 HOUR = ["station_id", "timestamp_hour"]
 
@@ -92,9 +92,8 @@ def load_runs(wh: Warehouse, pages: DataFrame, runs: list[Run]) -> DataFrame:
 
     stored, known, hours = wh.all_readings(), wh.stations(), wh.hourly()
     candidates = batch.accepted_readings().join(F.broadcast(loaded_by), "request_date")
-    firsts = I.first_readings(candidates, ["run", *I.READING_ORDER]).checkpoint()
-    keys = I.prune_stored_readings(stored, firsts).select("station_id", "timestamp")
-    readings = firsts.join(keys, ["station_id", "timestamp"], "left_anti").join(clocks, "run").withColumnRenamed("clock", "extraction_timestamp").checkpoint()
+    firsts = I.unstored_readings(candidates, reading_times(batch.accepted_pages(), cal), stored, ["run", *I.READING_ORDER])
+    readings = firsts.drop(*I.READING_ORDER).join(clocks, "run").withColumnRenamed("clock", "extraction_timestamp").checkpoint()
     wh.append_readings(readings)
 
     listed = I.first_stations(batch.accepted_stations().join(F.broadcast(loaded_by), "request_date"), ["run", *I.STATION_ORDER])

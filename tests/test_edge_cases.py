@@ -165,3 +165,16 @@ def test_refused_units_are_left_out_before_entries_are_unnested(spark, tmp_folde
     assert sorted((r.region, r.station_id, r.value) for r in accepted.collect()) == [("R1", "K1", 1), ("R1", "K2", 2)]
     plan = _steps(accepted)
     assert plan.index("Generate") < plan.index("Join")  # a plan lists its last step first
+
+
+def test_new_readings_are_grouped_with_the_stored_keys(spark):
+    at = local(2024, 6, 1)
+    day, order = dt.date(2024, 6, 1), "run int, page_no int"
+    rows = [("K1", at, 5, day, 2, 0), ("K1", at, 7, day, 1, 3), ("K2", at, 1, day, 1, 0), (None, at, 1, day, 1, 0), ("K3", None, 1, None, 1, 0)]
+    candidates = spark.createDataFrame(rows, f"station_id string, timestamp timestamp, value int, local_date date, {order}")
+    stored = spark.createDataFrame([("K2", 9, at, at), ("K4", 9, at, at)], READINGS)
+    times = candidates.where("timestamp is not null")
+    new = I.unstored_readings(candidates, times, stored, ["run", "page_no"])
+    assert [(r.station_id, r.value, r.run) for r in new.collect()] == [("K1", 7, 1)]
+    assert "Join" not in _steps(new)
+    assert I.unstored_readings(candidates.limit(0), times.limit(0), stored, ["run", "page_no"]).count() == 0
